@@ -14,18 +14,46 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
+from .. import session
 from ..sources import Tables
 from . import bronze, registry, shifts, silver
 
 
 class Fleet:
     def __init__(self, spark: SparkSession, path: str, as_of=None, gap_min: int = 45,
-                 batches: DataFrame | None = None):
+                 batches: DataFrame | None = None, materialise: bool = True):
         self.spark = spark
         self.t = Tables(spark, path)
         self._as_of = as_of
         self.gap_min = gap_min
         self._batches = batches
+        self.materialise = materialise
+
+    _shared: dict = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, as_of=None, gap_min: int = 45) -> "Fleet":
+        """The pipeline of ``path`` shared by every job of this session: silver, context and
+        shifts are materialised once and read by all gold jobs, as tables would be."""
+        key = (id(spark), path.rstrip("/"), as_of, gap_min)
+        found = cls._shared.get(key)
+        if found is None:
+            found = cls._shared[key] = cls(spark, path, as_of, gap_min)
+        return found
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialise an intermediate that several branches of a job read.
+
+        With a checkpoint folder configured (the cluster's shared one), the frame is
+        checkpointed there: lineage is cut and lost executors do not force a recompute
+        from raw data. Without one, it is persisted (memory, spilling to disk)."""
+        if not self.materialise:
+            return df
+        if session.checkpoint_dir(self.spark):
+            return df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     # raw -------------------------------------------------------------------------------
     @cached_property
@@ -39,11 +67,11 @@ class Fleet:
     # silver ----------------------------------------------------------------------------
     @cached_property
     def readings(self) -> DataFrame:
-        return silver.readings(self.status)
+        return self._keep(silver.readings(self.status))
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return silver.alerts(self.status)
+        return self._keep(silver.alerts(self.status))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -51,7 +79,8 @@ class Fleet:
 
     @cached_property
     def context(self) -> DataFrame:
-        return registry.batch_context(self.units, self.t.camera_links, self.t.fleet_vehicles, self.t.camera_registry)
+        return self._keep(registry.batch_context(
+            self.units, self.t.camera_links, self.t.fleet_vehicles, self.t.camera_registry))
 
     @property
     def as_of(self):
@@ -66,16 +95,16 @@ class Fleet:
     # shifts ----------------------------------------------------------------------------
     @cached_property
     def sessioned(self) -> DataFrame:
-        return shifts.sessionize(self.context, self.gap_min)
+        return self._keep(shifts.sessionize(self.context, self.gap_min, keep=self._keep))
 
     @cached_property
     def shifts(self) -> DataFrame:
-        return shifts.shifts(self.sessioned, self.readings, self.as_of)
+        return self._keep(shifts.shifts(self.sessioned, self.readings, self.as_of))
 
     @cached_property
     def readings_in_shifts(self) -> DataFrame:
         """Silver readings with shift start, batch company and back-filled vehicle."""
-        return shifts.backfill_vehicle(shifts.assign_readings(self.readings, self.sessioned), self.shifts)
+        return self._keep(shifts.backfill_vehicle(shifts.assign_readings(self.readings, self.sessioned), self.shifts))
 
     @cached_property
     def alerts_in_shifts(self) -> DataFrame:
@@ -91,3 +120,32 @@ class Fleet:
         reg = self.t.fleet_drivers.select("motorista_hash", "regiao_uf")
         return self.drivers.select("motorista_hash").join(reg, "motorista_hash", "left").select(
             "motorista_hash", F.coalesce("regiao_uf", F.lit("ND")).alias("regiao_uf"))
+
+    # gold inputs -----------------------------------------------------------------------
+    @cached_property
+    def timeline(self) -> DataFrame:
+        from .gold import alert_status_timeline
+        return self._keep(alert_status_timeline(self.alerts, self.t.centre_log))
+
+    @cached_property
+    def vehicle_types(self) -> DataFrame:
+        from .gold import vehicle_types
+        created = registry.vehicle_lookup_or_create(self.context, self.t.fleet_vehicles)
+        return vehicle_types(self.t.fleet_vehicles, created)
+
+    @cached_property
+    def shift_trips(self) -> DataFrame:
+        return shifts.shift_trips(self.shifts, self.t.planned_trips)
+
+    def limited_to(self, as_of) -> "Fleet":
+        """The same pipeline over facts at or before ``as_of`` (readings later than it
+        are left out of their batches)."""
+        key = (id(self.spark), self.t.path, "limited", as_of, self.gap_min)
+        if key in Fleet._shared:
+            return Fleet._shared[key]
+        at = F.lit(as_of).cast("timestamp")
+        kept = self.batches.withColumn("leituras", F.filter("leituras", lambda r: F.coalesce(
+            F.trim(r["registrado_em"]).try_cast("timestamp") <= at, F.lit(True))))
+        Fleet._shared[key] = Fleet(self.spark, self.t.path, as_of, self.gap_min, batches=kept,
+                                   materialise=self.materialise)
+        return Fleet._shared[key]

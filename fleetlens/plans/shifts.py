@@ -52,7 +52,7 @@ def _resolve_vehicle_islands(conflict: DataFrame, gap_min: int) -> DataFrame:
     return done.select("bronze_key", F.timestamp_micros("_shift_start").alias("iniciado_em"))
 
 
-def sessionize(units: DataFrame, gap_min: int = 45) -> DataFrame:
+def sessionize(units: DataFrame, gap_min: int = 45, keep=lambda df: df) -> DataFrame:
     """Adds ``iniciado_em`` (start of the unit's shift) to batch units.
 
     ``units`` needs motorista_hash, bronze_key, t0, t1 and placa_hash (may be null).
@@ -62,9 +62,10 @@ def sessionize(units: DataFrame, gap_min: int = 45) -> DataFrame:
     bucket = F.to_date("t0")
     u = running_max(u, [DRIVER], bucket, order, F.col("t1"), "_prev_end", include_current=False)
     new = F.col("_prev_end").isNull() | (F.col("t0") > F.col("_prev_end") + _minutes(gap_min))
-    u = running_max(u, [DRIVER], bucket, order, F.when(new, F.col("t0")), "_island", include_current=True)
+    u = keep(u.withColumn("_new", new))
+    u = running_max(u, [DRIVER], bucket, order, F.when(F.col("_new"), F.col("t0")), "_island", include_current=True)
     islands = u.groupBy(DRIVER, "_island").agg(F.countDistinct("placa_hash").alias("_vehicles"))
-    u = u.join(islands, [DRIVER, "_island"], "inner")
+    u = keep(u.join(islands, [DRIVER, "_island"], "inner").drop("_new"))
     simple = u.filter(F.col("_vehicles") <= 1).withColumn("iniciado_em", F.col("_island"))
     conflict = u.filter(F.col("_vehicles") > 1)
     resolved = conflict.join(_resolve_vehicle_islands(conflict, gap_min), "bronze_key", "inner")

@@ -31,22 +31,22 @@ def device_id_normalise(spark: SparkSession, path: str) -> DataFrame:
 
 def silver_readings(spark: SparkSession, path: str) -> DataFrame:
     """Typed, deduplicated readings of every object that enters silver."""
-    return Fleet(spark, path).readings
+    return Fleet.of(spark, path).readings
 
 
 def silver_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Deduplicated alerts carried by objects that enter silver."""
-    return Fleet(spark, path).alerts
+    return Fleet.of(spark, path).alerts
 
 
 def batch_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Outcome per object (ok/erro, readings read and offered, error text)."""
-    return bronze.ledger(Fleet(spark, path).status)
+    return bronze.ledger(Fleet.of(spark, path).status)
 
 
 def batch_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Objects that cannot enter silver, with raw ids and reason."""
-    return bronze.quarantine(Fleet(spark, path).status)
+    return bronze.quarantine(Fleet.of(spark, path).status)
 
 
 def reading_domain_checks(spark: SparkSession, path: str) -> DataFrame:
@@ -56,22 +56,22 @@ def reading_domain_checks(spark: SparkSession, path: str) -> DataFrame:
 
 def batch_context_resolution(spark: SparkSession, path: str) -> DataFrame:
     """Camera, vehicle and company of each entering object at its first reading."""
-    return registry.context_report(Fleet(spark, path).context)
+    return registry.context_report(Fleet.of(spark, path).context)
 
 
 # registries --------------------------------------------------------------------------------
 
 def camera_registry_upsert(spark: SparkSession, path: str) -> DataFrame:
-    f = Fleet(spark, path)
+    f = Fleet.of(spark, path)
     return registry.camera_registry_upsert(f.t.camera_registry, f.readings)
 
 
 def driver_lookup_or_create(spark: SparkSession, path: str) -> DataFrame:
-    return Fleet(spark, path).drivers
+    return Fleet.of(spark, path).drivers
 
 
 def vehicle_lookup_or_create(spark: SparkSession, path: str) -> DataFrame:
-    f = Fleet(spark, path)
+    f = Fleet.of(spark, path)
     return registry.vehicle_lookup_or_create(f.context, f.t.fleet_vehicles)
 
 
@@ -89,16 +89,16 @@ def registry_integrity_checks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def camera_last_contact(spark: SparkSession, path: str) -> DataFrame:
-    return silver.last_contact(Fleet(spark, path).readings)
+    return silver.last_contact(Fleet.of(spark, path).readings)
 
 
 def last_reading_per_camera(spark: SparkSession, path: str) -> DataFrame:
-    f = Fleet(spark, path)
+    f = Fleet.of(spark, path)
     return registry.last_reading_per_camera(f.t.camera_registry, f.readings)
 
 
 def fleet_camera_coverage(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    f = Fleet(spark, path, as_of)
+    f = Fleet.of(spark, path, as_of)
     return registry.fleet_camera_coverage(f.t.fleet_companies, f.t.fleet_vehicles, f.t.camera_links, f.as_of)
 
 
@@ -106,16 +106,16 @@ def fleet_camera_coverage(spark: SparkSession, path: str, as_of=None) -> DataFra
 
 def driver_shifts(spark: SparkSession, path: str, as_of=None, gap_min: int = 45) -> DataFrame:
     """Shifts rebuilt by gap sessionisation of batch intervals."""
-    return Fleet(spark, path, as_of, gap_min).shifts.select(*shifts.SHIFT_COLUMNS)
+    return Fleet.of(spark, path, as_of, gap_min).shifts.select(*shifts.SHIFT_COLUMNS)
 
 
 def shift_vehicle_backfill(spark: SparkSession, path: str) -> DataFrame:
-    r = Fleet(spark, path).readings_in_shifts
+    r = Fleet.of(spark, path).readings_in_shifts
     return r.select("device_id", "registrado_em", "motorista_hash", "iniciado_em", "placa_hash")
 
 
 def close_stale_shifts(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    f = Fleet(spark, path, as_of)
+    f = Fleet.of(spark, path, as_of)
     at = f.as_of
     limited = f.batches.filter(F.col("ingest_timestamp") <= F.lit(at).cast("timestamp"))
     g = Fleet(spark, path, at, batches=limited.withColumn(
@@ -125,12 +125,12 @@ def close_stale_shifts(spark: SparkSession, path: str, as_of=None) -> DataFrame:
 
 
 def shift_trip_match(spark: SparkSession, path: str) -> DataFrame:
-    f = Fleet(spark, path)
+    f = Fleet.of(spark, path)
     return shifts.match_trip(f.shifts, f.t.planned_trips)
 
 
 def trip_progression(spark: SparkSession, path: str) -> DataFrame:
-    f = Fleet(spark, path)
+    f = Fleet.of(spark, path)
     p = shifts.progress_trips(f.shifts, f.t.planned_trips)
     return p.select("viagem_id", "status", "partida_real", "chegada_real", "motorista_hash")
 
@@ -141,12 +141,167 @@ def trip_value(spark: SparkSession, path: str) -> DataFrame:
 
 
 def vehicle_last_driven(spark: SparkSession, path: str) -> DataFrame:
-    return shifts.last_vehicle(Fleet(spark, path).shifts)
+    return shifts.last_vehicle(Fleet.of(spark, path).shifts)
 
 
 def work_streak(spark: SparkSession, path: str) -> DataFrame:
-    return shifts.work_streak(Fleet(spark, path).shifts)
+    return shifts.work_streak(Fleet.of(spark, path).shifts)
 
 
 def hours_since_break(spark: SparkSession, path: str, pausa_min: int = 30) -> DataFrame:
-    return shifts.hours_since_break(Fleet(spark, path).readings_in_shifts, pausa_min)
+    return shifts.hours_since_break(Fleet.of(spark, path).readings_in_shifts, pausa_min)
+
+
+# gold --------------------------------------------------------------------------------------
+
+from .plans import gold, live  # noqa: E402
+
+
+def alert_status_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Acknowledgement, resolution and current status of each alert from the centre log."""
+    return Fleet.of(spark, path).timeline
+
+
+def _daily_kpis(f: Fleet) -> DataFrame:
+    return gold.daily_kpis(f.readings_in_shifts, f.alerts_in_shifts, f.timeline, f.shifts, f.driver_regions,
+                           f.vehicle_types)
+
+
+def daily_kpis(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Additive daily KPIs per local day, company, driver region and vehicle type."""
+    return _daily_kpis(Fleet.of(spark, path, as_of))
+
+
+def _alert_cube(f: Fleet) -> DataFrame:
+    return gold.alert_cube(f.alerts_in_shifts, f.timeline, f.t.centre_log, f.driver_regions, f.vehicle_types)
+
+
+def alert_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Alert counts by company, local day/hour, region, vehicle type, type and severity."""
+    return _alert_cube(Fleet.of(spark, path))
+
+
+def _fatigue_by_driving_hour(f: Fleet) -> DataFrame:
+    return gold.fatigue_by_driving_hour(f.readings_in_shifts, f.alerts_in_shifts, f.driver_regions, f.vehicle_types)
+
+
+def fatigue_by_driving_hour(spark: SparkSession, path: str) -> DataFrame:
+    """Fatigue measures and alerts by hour of driving within the shift."""
+    return _fatigue_by_driving_hour(Fleet.of(spark, path))
+
+
+def shift_fatigue_curve(spark: SparkSession, path: str) -> DataFrame:
+    """Hour-by-hour fatigue inside each shift."""
+    return gold.shift_fatigue_curve(Fleet.of(spark, path).readings_in_shifts)
+
+
+def _driver_ranking(f: Fleet) -> DataFrame:
+    from .plans.shifts import last_vehicle
+    return gold.driver_ranking(f.drivers, f.driver_regions, f.readings, f.alerts, f.timeline, f.shifts,
+                               last_vehicle(f.shifts), f.as_of)
+
+
+def driver_ranking(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Drivers ranked within their company by 30-day mean fatigue score."""
+    return _driver_ranking(Fleet.of(spark, path, as_of))
+
+
+def _route_performance(f: Fleet) -> DataFrame:
+    return gold.route_performance(f.readings_in_shifts, f.alerts_in_shifts, f.shifts, f.shift_trips,
+                                  f.t.planned_trips, f.driver_regions, f.vehicle_types)
+
+
+def route_performance(spark: SparkSession, path: str) -> DataFrame:
+    """Fatigue and alerts per route, local day, driver region and vehicle type."""
+    return _route_performance(Fleet.of(spark, path))
+
+
+def live_fleet_view(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Latest state, trend, shift, vehicle, alerts today and risk of each active driver."""
+    f = Fleet.of(spark, path, as_of)
+    g = f.limited_to(f.as_of)
+    return live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, f.as_of)
+
+
+def longest_driving_top3(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Three drivers longest into their open shift with 45 planned minutes left."""
+    f = Fleet.of(spark, path, as_of)
+    g = f.limited_to(f.as_of)
+    view = live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, f.as_of)
+    return live.longest_driving(view, shifts.match_trip(g.shifts, f.t.planned_trips), f.t.planned_trips, f.as_of)
+
+
+def period_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Daily KPIs rolled up to local month and company, means recomposed."""
+    return gold.period_rollup(_daily_kpis(Fleet.of(spark, path)))
+
+
+# road-police accident files ----------------------------------------------------------------
+
+from .plans import accidents as acc  # noqa: E402
+
+
+def _accident_table(spark: SparkSession, path: str) -> DataFrame:
+    return acc.accidents(Tables(spark, path).prf_accidents)
+
+
+def _prf_base(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    table = acc.accidents(t.prf_accidents)
+    matched = acc.vehicles_per_accident(acc.vehicle_counts(t.prf_people), table)
+    return acc.base(table, matched)
+
+
+def load_prf_accidents(spark: SparkSession, path: str) -> DataFrame:
+    """Cleansed accidents, upserted by external id in landing order."""
+    return _accident_table(spark, path)
+
+
+def prf_severity(spark: SparkSession, path: str) -> DataFrame:
+    """Severity of each accident from its label, else from its casualties."""
+    return _accident_table(spark, path).select("origem_id_externo", "gravidade")
+
+
+def prf_vehicles_per_accident(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct vehicles per accident and vehicle type, matched to loaded accidents."""
+    t = Tables(spark, path)
+    return acc.vehicles_per_accident(acc.vehicle_counts(t.prf_people), acc.accidents(t.prf_accidents))
+
+
+def prf_base(spark: SparkSession, path: str) -> DataFrame:
+    """One cleaned row per accident with local dimensions and the heavy-vehicle flag."""
+    return _prf_base(spark, path).select(*acc.BASE_COLUMNS)
+
+
+def prf_time_bands(spark: SparkSession, path: str) -> DataFrame:
+    return acc.time_bands(_prf_base(spark, path))
+
+
+def prf_causes_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return acc.causes_by_month(_prf_base(spark, path))
+
+
+def prf_hotspots(spark: SparkSession, path: str) -> DataFrame:
+    return acc.hotspots(_prf_base(spark, path))
+
+
+def prf_road_segments(spark: SparkSession, path: str) -> DataFrame:
+    return acc.road_segments(_prf_base(spark, path))
+
+
+def prf_sleep_profile(spark: SparkSession, path: str) -> DataFrame:
+    return acc.sleep_profile(_prf_base(spark, path))
+
+
+def prf_load_ledger(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return acc.load_ledger(t.prf_accidents, t.prf_people)
+
+
+def prf_changed_files(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return acc.changed_files(t.prf_accidents, t.prf_people)
+
+
+def prf_recent_years(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    return acc.recent_years(Tables(spark, path).prf_accidents, n)

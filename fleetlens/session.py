@@ -32,8 +32,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    return configured
+    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
 
 
 def local_session(app: str = "fleetlens", cores: int = 8, scratch: str | None = None) -> SparkSession:
@@ -46,6 +45,7 @@ def local_session(app: str = "fleetlens", cores: int = 8, scratch: str | None =
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
