@@ -36,3 +36,26 @@ def running_max(
     carry = per_bucket.withColumn("_scan_carry", F.max("_scan_bmax").over(w_carry)).drop("_scan_bmax")
     d = d.join(carry, [*series, b], "left")
     return d.withColumn(out, F.greatest("_scan_local", "_scan_carry")).drop(b, v, "_scan_local", "_scan_carry")
+
+
+def running_sum(
+    df: DataFrame,
+    series: list[str],
+    bucket: Column,
+    order: list[str],
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Adds ``out`` = sum of ``value`` over the rows of the same ``series`` up to and
+    including the row (rows ordered by ``order``; ``bucket`` non-decreasing along it)."""
+    b = "_scan_bucket"
+    v = "_scan_value"
+    d = df.withColumn(b, bucket).withColumn(v, value)
+    w_local = Window.partitionBy(*series, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_scan_local", F.sum(v).over(w_local))
+    per_bucket = d.groupBy(*series, b).agg(F.sum(v).alias("_scan_btot"))
+    w_carry = Window.partitionBy(*series).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumn("_scan_carry", F.sum("_scan_btot").over(w_carry)).drop("_scan_btot")
+    d = d.join(carry, [*series, b], "left")
+    total = F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(F.col("_scan_local"), F.lit(0))
+    return d.withColumn(out, total).drop(b, v, "_scan_local", "_scan_carry")

@@ -7,11 +7,15 @@ the first UTC midnight after the latest silver reading.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import text
-from .plans import bronze, registry, shifts, silver
+from .functions import time as ftime
+from .plans import accidents as acc
+from .plans import audit, bronze, costs, gold, live, registry, shifts, silver
 from .plans.fleet import Fleet
 from .sources import Tables
 
@@ -154,7 +158,6 @@ def hours_since_break(spark: SparkSession, path: str, pausa_min: int = 30) -> Da
 
 # gold --------------------------------------------------------------------------------------
 
-from .plans import gold, live  # noqa: E402
 
 
 def alert_status_timeline(spark: SparkSession, path: str) -> DataFrame:
@@ -238,7 +241,6 @@ def period_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 # road-police accident files ----------------------------------------------------------------
 
-from .plans import accidents as acc  # noqa: E402
 
 
 def _accident_table(spark: SparkSession, path: str) -> DataFrame:
@@ -305,3 +307,189 @@ def prf_changed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def prf_recent_years(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     return acc.recent_years(Tables(spark, path).prf_accidents, n)
+
+
+# costs and exposure ------------------------------------------------------------------------
+
+
+
+def inflation_factor(spark: SparkSession, path: str, inicio=None, fim=None) -> DataFrame:
+    """Cumulative inflation factor of the monthly series over [inicio, fim] (default: all)."""
+    return costs.inflation_factor(Tables(spark, path).ipca_monthly, inicio, fim)
+
+
+def inflation_guard_update(spark: SparkSession, path: str, inicio=None, fim=None) -> DataFrame:
+    """The factor accepted only within [1, 10], stored rounded to four decimals."""
+    return costs.inflation_guard(costs.inflation_factor(Tables(spark, path).ipca_monthly, inicio, fim))
+
+
+def route_accident_exposure(spark: SparkSession, path: str) -> DataFrame:
+    """Accident history of the road segments each route crosses."""
+    return costs.route_exposure(Tables(spark, path).road_routes, acc.road_segments(_prf_base(spark, path)))
+
+
+def _bounds(f: Fleet):
+    return costs.phase_bounds(f.readings)
+
+
+def intervention_phase_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Fatigue and alert rates in the pilot, centre and programme phases."""
+    f = Fleet.of(spark, path)
+    return costs.phase_comparison(f.readings, f.alerts, _bounds(f))
+
+
+def risk_exposure(spark: SparkSession, path: str, passo: float = 5) -> DataFrame:
+    """Expected sleep-accident, other-accident and near-miss exposure per driver and phase."""
+    f = Fleet.of(spark, path)
+    return costs.risk_exposure(f.readings, _bounds(f), passo)
+
+
+def cumulative_risk_crossings(spark: SparkSession, path: str, passo: float = 5) -> DataFrame:
+    """Readings where a driver's running exposure crosses a whole number."""
+    return costs.cumulative_crossings(Fleet.of(spark, path).readings, passo)
+
+
+def annualised_accident_rate(spark: SparkSession, path: str, passo: float = 5) -> DataFrame:
+    """Yearly accident rate and sleep share per company from pilot-phase exposure."""
+    f = Fleet.of(spark, path)
+    return costs.annualised_rate(f.readings_in_shifts, _bounds(f), passo)
+
+
+def roi_parameter_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Per company and parameter: the company's measured value, else the default (the
+    inflation parameter refreshed from the series when the guard accepts it)."""
+    f = Fleet.of(spark, path)
+    guarded = costs.inflation_guard(costs.inflation_factor(f.t.ipca_monthly, costs.COST_BASE_MONTH))
+    defaults = [(r["chave"], None if r["valor"] is None else str(r["valor"]))
+                for r in costs.roi_defaults(spark, guarded).collect()]
+    rate = costs.annualised_rate(f.readings_in_shifts, _bounds(f))
+    return costs.resolve_roi(f.t.fleet_companies, defaults, costs.company_overrides(rate))
+
+
+def accident_cost_by_severity(spark: SparkSession, path: str) -> DataFrame:
+    """Accident cost per severity at current prices, weighted by the recent severity mix."""
+    t = Tables(spark, path)
+    factor = costs.inflation_factor(t.ipca_monthly, costs.COST_BASE_MONTH).first()["fator"]
+    return costs.accident_cost(acc.sleep_profile(_prf_base(spark, path)), float(factor))
+
+
+# audits, maintenance and centre policy -----------------------------------------------------
+
+def coverage_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Blocks covered, largest gap and protection of every planned trip window."""
+    f = Fleet.of(spark, path)
+    cov = audit.coverage(f.t.planned_trips, f.t.camera_links, f.readings, f.alerts, f.t.centre_log)
+    return cov.select("viagem_id", "device_id", "blocos", "max_gap_min", "protegido")
+
+
+def coverage_verdict(spark: SparkSession, path: str) -> DataFrame:
+    """complete / protected / clean-and-redo / create for each audited window."""
+    f = Fleet.of(spark, path)
+    return audit.verdict(audit.coverage(f.t.planned_trips, f.t.camera_links, f.readings, f.alerts, f.t.centre_log))
+
+
+def _busiest_camera_day(f: Fleet):
+    """Default target of interval deletes: the camera with most readings, on the UTC day
+    of its latest reading."""
+    row = f.readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"), F.max("registrado_em").alias("last")) \
+        .orderBy(F.col("n").desc(), "device_id").first()
+    day = row["last"].replace(hour=0, minute=0, second=0, microsecond=0)
+    return row["device_id"], day, day + _dt.timedelta(days=1)
+
+
+def delete_camera_intervals(spark: SparkSession, path: str, device=None, de=None, ate=None) -> DataFrame:
+    """Rows removed per table when deleting a camera's shifts overlapping [de, ate)."""
+    f = Fleet.of(spark, path)
+    if device is None:
+        device, de, ate = _busiest_camera_day(f)
+    _, report = audit.delete_intervals(f.shifts, f.readings_in_shifts, f.alerts_in_shifts,
+                                       text.python_normalise_id(device).lower() or "desconhecido", de, ate)
+    return report
+
+
+def trip_release(spark: SparkSession, path: str, device=None, de=None, ate=None) -> DataFrame:
+    """Trips of shifts deleted by a camera-interval delete, back to planned."""
+    f = Fleet.of(spark, path)
+    if device is None:
+        device, de, ate = _busiest_camera_day(f)
+    gone, _ = audit.delete_intervals(f.shifts, f.readings_in_shifts, f.alerts_in_shifts,
+                                     text.python_normalise_id(device).lower() or "desconhecido", de, ate)
+    return audit.release_trips(f.shift_trips, gone)
+
+
+def delete_local_period(spark: SparkSession, path: str, d1=None, d2=None) -> DataFrame:
+    """Rows removed per operational table for a local date range (default: last data day)."""
+    f = Fleet.of(spark, path)
+    if d1 is None:
+        d1 = d2 = f.readings.agg(F.max(ftime.local_date(F.col("registrado_em")))).first()[0]
+    return audit.delete_period(f.t.centre_log, f.shifts, f.readings, f.alerts, f.t.planned_trips, d1, d2)
+
+
+def centre_actions_per_camera(spark: SparkSession, path: str, desde=None) -> DataFrame:
+    """Human centre actions per camera since ``desde`` (default: 30 days before as_of)."""
+    f = Fleet.of(spark, path)
+    if desde is None:
+        desde = f.as_of - _dt.timedelta(days=30)
+    return audit.centre_actions(f.t.centre_log, f.alerts, desde)
+
+
+def ingest_health_windows(spark: SparkSession, path: str, limiar: int = 5) -> DataFrame:
+    """Five-minute ingest windows with failure and idle alarms."""
+    f = Fleet.of(spark, path)
+    rows = f.status.select("bronze_key", "ingest_timestamp",
+                           F.when(F.col("entra"), F.lit("ok")).otherwise(F.lit("erro")).alias("status")) \
+        .dropDuplicates(["bronze_key"])
+    return audit.health_windows(rows, limiar)
+
+
+def bronze_retention_plan(spark: SparkSession, path: str, as_of=None, dias_retencao: int = 365) -> DataFrame:
+    """Storage tier of each raw ingest-date partition (default as_of: the data's as_of)."""
+    f = Fleet.of(spark, path)
+    at = as_of if as_of is not None else f.as_of.date()
+    return audit.retention_plan(f.batches, at, dias_retencao)
+
+
+def pause_effectiveness(spark: SparkSession, path: str) -> DataFrame:
+    """Mandatory pauses followed by no severe sleep alert within an hour in the shift."""
+    f = Fleet.of(spark, path)
+    return audit.pause_effectiveness(f.t.centre_log, f.alerts_in_shifts, f.timeline)
+
+
+def training_effectiveness(spark: SparkSession, path: str) -> DataFrame:
+    """Trainings followed by a lower 30-day mean fatigue than the 30 days before."""
+    f = Fleet.of(spark, path)
+    return audit.training_effectiveness(f.t.centre_log, f.readings)
+
+
+def alert_cooldown(spark: SparkSession, path: str, minutos: int = 20) -> DataFrame:
+    """Alerts derived from drowsy readings with a per-driver cooldown."""
+    return audit.cooldown_alerts(Fleet.of(spark, path).readings, minutos)
+
+
+def policy_response(spark: SparkSession, path: str, until=None) -> DataFrame:
+    """Standard centre response to open alerts of recently closed shifts."""
+    f = Fleet.of(spark, path)
+    return audit.policy_response(f.alerts_in_shifts, f.shifts, f.timeline, f.t.centre_log,
+                                 until if until is not None else f.as_of)
+
+
+def expected_shift_calendar(spark: SparkSession, path: str, date_from=None, date_to=None) -> DataFrame:
+    """Expected driving windows per active driver and local date (default: the local dates
+    of the telemetry span)."""
+    f = Fleet.of(spark, path)
+    if date_from is None or date_to is None:
+        row = f.readings.agg(F.min(ftime.local_date(F.col("registrado_em"))),
+                             F.max(ftime.local_date(F.col("registrado_em")))).first()
+        date_from, date_to = date_from or row[0], date_to or row[1]
+    return audit.expected_calendar(f.t.fleet_drivers, date_from, date_to)
+
+
+def fatigue_forecast(spark: SparkSession, path: str, horizonte_min: int = 30) -> DataFrame:
+    """Probability of a drowsy state within the horizon for each driver's latest reading."""
+    return audit.drowsy_forecast(Fleet.of(spark, path).readings_in_shifts, horizonte_min)
+
+
+def planned_trip_gap_fill(spark: SparkSession, path: str) -> DataFrame:
+    """Planned trips created for driven windows whose vehicle has no trip nearby."""
+    f = Fleet.of(spark, path)
+    return audit.trip_gap_fill(f.shifts, f.t.planned_trips)
