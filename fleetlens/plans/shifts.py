@@ -280,3 +280,19 @@ def hours_since_break(assigned_readings: DataFrame, break_min: int = 30) -> Data
     r = running_max(r, series, bucket, order, F.when(new, F.col("registrado_em")), "_seg", include_current=True)
     hours = F.round(time.hours_between(F.col("registrado_em"), F.col("_seg")), 2).cast("decimal(6,2)")
     return r.select("device_id", "registrado_em", DRIVER, hours.alias("horas_desde_pausa"))
+
+
+def absorb_late(early_sessioned: DataFrame, late_units: DataFrame, gap_min: int = 45, keep=lambda df: df) -> DataFrame:
+    """Sessioned units after adding late batches: only drivers named by the late batches are
+    recomputed (from their earlier units plus the late ones); other drivers keep theirs.
+
+    Sessionisation depends only on the set of units, so the result equals a rebuild from
+    scratch whatever the cut and however late batches are grouped."""
+    touched = late_units.select(DRIVER).distinct()
+    cols = late_units.columns
+    base_cols = [c for c in cols if c in early_sessioned.columns]
+    redo_units = early_sessioned.join(touched, DRIVER, "left_semi").select(*base_cols).unionByName(
+        late_units.select(*base_cols))
+    redone = sessionize(keep(redo_units), gap_min, keep)
+    untouched = early_sessioned.join(touched, DRIVER, "left_anti")
+    return untouched.unionByName(redone.select(*untouched.columns))

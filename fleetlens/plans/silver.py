@@ -121,3 +121,9 @@ def last_contact(silver_readings: DataFrame) -> DataFrame:
     """Latest reading instant and reading count per camera."""
     return silver_readings.groupBy("device_id").agg(
         F.max("registrado_em").alias("ultima_leitura"), F.count(F.lit(1)).alias("n_leituras"))
+
+
+def replay_into(current: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Readings table after inserting replayed readings whose key is absent (idempotent)."""
+    keys = ["device_id", "registrado_em"]
+    return current.unionByName(insert_absent(current, replayed, keys))

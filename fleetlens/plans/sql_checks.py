@@ -1,0 +1,48 @@
+"""Plain SQL statements of what some jobs return, used to check them against another
+engine over the same raw tables (registered as views under their table names)."""
+
+TRIP_VALUE = """
+SELECT t.viagem_id,
+       CAST(CASE v.tipo WHEN 'onibus' THEN 9.5 WHEN 'van' THEN 4.0 ELSE 7.0 END AS DECIMAL(4,1)) AS taxa,
+       CAST(ROUND(CAST(epoch_us(t.chegada_prevista) - epoch_us(t.partida_prevista) AS DECIMAL(38,6)) / 3600000000
+                  * 70 * CASE v.tipo WHEN 'onibus' THEN 9.5 WHEN 'van' THEN 4.0 ELSE 7.0 END, 2) AS DECIMAL(14,2)) AS valor
+FROM planned_trips t LEFT JOIN fleet_vehicles v ON v.placa_hash = t.placa_hash
+WHERE t.chegada_prevista IS NOT NULL
+"""
+
+PRF_RECENT_YEARS = """
+WITH f AS (
+  SELECT CAST(regexp_extract(arquivo, 'ano=(\\d+)', 1) AS INTEGER) AS ano, arquivo, etag, COUNT(*) AS linhas
+  FROM prf_accidents GROUP BY ALL
+), y AS (SELECT DISTINCT ano FROM f ORDER BY ano DESC LIMIT 5)
+SELECT f.ano, f.arquivo, f.etag, f.linhas FROM f JOIN y USING (ano)
+"""
+
+PRF_CHANGED_FILES = """
+WITH v AS (
+  SELECT arquivo, etag, MIN(carregado_em) AS carregado_em FROM (
+    SELECT arquivo, etag, carregado_em FROM prf_accidents
+    UNION ALL SELECT arquivo, etag, carregado_em FROM prf_people) GROUP BY ALL
+)
+SELECT arquivo, etag, LAG(etag) OVER (PARTITION BY arquivo ORDER BY carregado_em, etag) AS anterior,
+       COALESCE(LAG(etag) OVER (PARTITION BY arquivo ORDER BY carregado_em, etag) <> etag, TRUE) AS mudou
+FROM v
+"""
+
+DRIVER_CODE_HASH_CHECK = """
+WITH n AS (
+  SELECT motorista_hash,
+         regexp_replace(regexp_replace(strip_accents(codigo), '[^A-Za-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS codigo_norm
+  FROM fleet_drivers
+)
+SELECT motorista_hash, codigo_norm, sha256(lower(codigo_norm)) AS hash_calculado,
+       COALESCE(sha256(lower(codigo_norm)) = motorista_hash, FALSE) AS consistente
+FROM n
+"""
+
+ORACLES = {
+    "trip_value": TRIP_VALUE,
+    "prf_recent_years": PRF_RECENT_YEARS,
+    "prf_changed_files": PRF_CHANGED_FILES,
+    "driver_code_hash_check": DRIVER_CODE_HASH_CHECK,
+}

@@ -493,3 +493,67 @@ def planned_trip_gap_fill(spark: SparkSession, path: str) -> DataFrame:
     """Planned trips created for driven windows whose vehicle has no trip nearby."""
     f = Fleet.of(spark, path)
     return audit.trip_gap_fill(f.shifts, f.t.planned_trips)
+
+
+# incremental shifts, replay and gold refresh ------------------------------------------------
+
+def late_batch_absorption(spark: SparkSession, path: str, cut=None, as_of=None, gap_min: int = 45) -> DataFrame:
+    """Shifts built from batches ingested before ``cut``, then updated with the later
+    batches touching only their drivers (default cut: middle of the ingest span)."""
+    f = Fleet.of(spark, path, as_of, gap_min)
+    if cut is None:
+        row = f.batches.agg(F.min("ingest_timestamp"), F.max("ingest_timestamp")).first()
+        cut = row[0] + (row[1] - row[0]) / 2
+    at = F.lit(cut).cast("timestamp")
+    early = f.context.filter(F.col("ingest_timestamp") < at)
+    late = f.context.filter(F.col("ingest_timestamp") >= at)
+    early_sessions = f._keep(shifts.sessionize(early, gap_min, f._keep))
+    merged = shifts.absorb_late(early_sessions, late, gap_min, f._keep)
+    table = shifts.shifts(merged, f.readings, f.as_of)
+    return table.select("motorista_hash", "iniciado_em", "finalizado_em", "placa_hash", "status")
+
+
+def replay_bronze_range(spark: SparkSession, path: str, dt_from=None, dt_to=None) -> DataFrame:
+    """Silver readings after reprocessing the raw batches of an ingest-date range on top of
+    silver built from everything (default range: the last ingest date)."""
+    f = Fleet.of(spark, path)
+    dt_col = F.to_date(F.regexp_extract("bronze_key", r"dt=(\d{4}-\d{2}-\d{2})", 1))
+    if dt_from is None or dt_to is None:
+        last = f.batches.agg(F.max(dt_col)).first()[0]
+        dt_from, dt_to = dt_from or last, dt_to or last
+    ranged = f.batches.filter(dt_col.between(F.lit(dt_from).cast("date"), F.lit(dt_to).cast("date")))
+    replayed = silver.readings(bronze.with_status(ranged))
+    after = silver.replay_into(f.readings, replayed)
+    return after.select("device_id", "registrado_em", "score_fadiga", "bronze_key")
+
+
+def _gold_builders(spark: SparkSession, path: str, as_of=None) -> dict:
+    f = Fleet.of(spark, path, as_of)
+    return {
+        "daily_kpis": lambda: _daily_kpis(f),
+        "alert_cube": lambda: _alert_cube(f),
+        "fatigue_by_driving_hour": lambda: _fatigue_by_driving_hour(f),
+        "shift_fatigue_curve": lambda: gold.shift_fatigue_curve(f.readings_in_shifts),
+        "driver_ranking": lambda: _driver_ranking(f),
+        "route_performance": lambda: _route_performance(f),
+    }
+
+
+def gold_grain_check(spark: SparkSession, path: str) -> DataFrame:
+    """Repeated and null keys of every gold table (zeros when the jobs are right)."""
+    tables = {name: build() for name, build in _gold_builders(spark, path).items()}
+    base = _prf_base(spark, path)
+    tables.update({
+        "prf_time_bands": acc.time_bands(base), "prf_causes_by_month": acc.causes_by_month(base),
+        "prf_hotspots": acc.hotspots(base), "prf_road_segments": acc.road_segments(base),
+        "prf_sleep_profile": acc.sleep_profile(base),
+    })
+    return gold.grain_check(tables)
+
+
+def refresh_fleet_gold(spark: SparkSession, path: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Rebuild the six fleet gold tables into new versions under ``target`` (default: the
+    session's warehouse folder) and report rows and seconds per table."""
+    if target is None:
+        target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fleet_gold"
+    return gold.refresh(_gold_builders(spark, path, as_of), target, spark)
