@@ -233,3 +233,26 @@ def recent_years(accident_rows: DataFrame, n: int = 5) -> DataFrame:
     files = _file_parts(accident_rows).groupBy("ano", "arquivo", "etag").agg(F.count(F.lit(1)).alias("linhas"))
     years = files.select("ano").distinct().orderBy(F.col("ano").desc()).limit(n)
     return files.join(years, "ano", "left_semi").select("ano", "arquivo", "etag", "linhas")
+
+
+# Files of the five most recent accident years stated in plain SQL over the raw accident rows.
+RECENT_YEARS_SQL = """
+WITH f AS (
+  SELECT CAST(regexp_extract(arquivo, 'ano=(\\d+)', 1) AS INTEGER) AS ano, arquivo, etag, COUNT(*) AS linhas
+  FROM prf_accidents GROUP BY ALL
+), y AS (SELECT DISTINCT ano FROM f ORDER BY ano DESC LIMIT 5)
+SELECT f.ano, f.arquivo, f.etag, f.linhas FROM f JOIN y USING (ano)
+"""
+
+
+# File versions whose etag changed from the version loaded before, in plain SQL over the raw rows.
+CHANGED_FILES_SQL = """
+WITH v AS (
+  SELECT arquivo, etag, MIN(carregado_em) AS carregado_em FROM (
+    SELECT arquivo, etag, carregado_em FROM prf_accidents
+    UNION ALL SELECT arquivo, etag, carregado_em FROM prf_people) GROUP BY ALL
+)
+SELECT arquivo, etag, LAG(etag) OVER (PARTITION BY arquivo ORDER BY carregado_em, etag) AS anterior,
+       COALESCE(LAG(etag) OVER (PARTITION BY arquivo ORDER BY carregado_em, etag) <> etag, TRUE) AS mudou
+FROM v
+"""

@@ -205,3 +205,16 @@ def fleet_camera_coverage(companies: DataFrame, vehicles: DataFrame, links: Data
     share = F.when(F.col("frota_total").isNull() | (F.col("frota_total") == 0), F.lit(None)).otherwise(
         F.round(n.cast("decimal(20,6)") / F.col("frota_total").cast("decimal(20,6)"), 4))
     return j.select("cnpj_hash", "frota_total", n.alias("veiculos_com_camera"), share.cast("decimal(10,4)").alias("cobertura"))
+
+
+# Driver code normalisation and hash check stated in plain SQL over the raw driver table.
+DRIVER_CODE_HASH_SQL = """
+WITH n AS (
+  SELECT motorista_hash,
+         regexp_replace(regexp_replace(strip_accents(codigo), '[^A-Za-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS codigo_norm
+  FROM fleet_drivers
+)
+SELECT motorista_hash, codigo_norm, sha256(lower(codigo_norm)) AS hash_calculado,
+       COALESCE(sha256(lower(codigo_norm)) = motorista_hash, FALSE) AS consistente
+FROM n
+"""

@@ -296,3 +296,14 @@ def absorb_late(early_sessioned: DataFrame, late_units: DataFrame, gap_min: int
     redone = sessionize(keep(redo_units), gap_min, keep)
     untouched = early_sessioned.join(touched, DRIVER, "left_anti")
     return untouched.unionByName(redone.select(*untouched.columns))
+
+
+# Trip prices stated in plain SQL over the raw trip and vehicle tables, as a check of trip_value.
+TRIP_VALUE_SQL = """
+SELECT t.viagem_id,
+       CAST(CASE v.tipo WHEN 'onibus' THEN 9.5 WHEN 'van' THEN 4.0 ELSE 7.0 END AS DECIMAL(4,1)) AS taxa,
+       CAST(ROUND(CAST(epoch_us(t.chegada_prevista) - epoch_us(t.partida_prevista) AS DECIMAL(38,6)) / 3600000000
+                  * 70 * CASE v.tipo WHEN 'onibus' THEN 9.5 WHEN 'van' THEN 4.0 ELSE 7.0 END, 2) AS DECIMAL(14,2)) AS valor
+FROM planned_trips t LEFT JOIN fleet_vehicles v ON v.placa_hash = t.placa_hash
+WHERE t.chegada_prevista IS NOT NULL
+"""
