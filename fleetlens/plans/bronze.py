@@ -169,3 +169,15 @@ def reading_domain_checks(batches: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(k), F.lit(0)).cast("long").alias(k) for k in rules])
     stack = ", ".join(f"'{k}', {k}" for k in rules)
     return totals.selectExpr(f"stack({len(rules)}, {stack}) as (regra, n)")
+
+
+# Canonical camera key of every distinct raw id, in plain SQL over the raw batches.
+DEVICE_NORMALISE_SQL = """
+SELECT device_id, CASE WHEN n = '' THEN 'desconhecido' ELSE n END AS device_norm
+FROM (
+  SELECT DISTINCT device_id,
+         lower(regexp_replace(regexp_replace(strip_accents(device_id), '[^A-Za-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g')) AS n
+  FROM telemetry_batches WHERE device_id IS NOT NULL
+)
+"""
+

@@ -41,9 +41,14 @@ COST_BASE_MONTH = dt.date(2015, 1, 1)
 
 
 def monthly_series(ipca: DataFrame) -> DataFrame:
-    """(mes, valor) of the monthly inflation text series (dd/mm/yyyy, percent with dot)."""
-    return ipca.select(F.trunc(F.to_date(F.trim("data"), "dd/MM/yyyy"), "MM").alias("mes"),
-                       F.trim("valor").cast("double").alias("valor"))
+    """(mes, valor) of the monthly inflation text series (dd/mm/yyyy, percent with dot).
+
+    Rows whose month or value cannot be read are left out, and a month listed more than
+    once counts once (with its largest value), so ``meses`` counts months, not rows."""
+    s = ipca.select(F.trunc(F.try_to_timestamp(F.trim("data"), F.lit("dd/MM/yyyy")).cast("date"), "MM").alias("mes"),
+                    F.trim("valor").try_cast("double").alias("valor"))
+    return s.filter(F.col("mes").isNotNull() & F.col("valor").isNotNull()).groupBy("mes").agg(
+        F.max("valor").alias("valor"))
 
 
 def inflation_factor(ipca: DataFrame, inicio=None, fim=None) -> DataFrame:
@@ -231,3 +236,16 @@ def accident_cost(profile: DataFrame, factor: float, years: int = 5) -> DataFram
         F.round(F.col("x.base") * F.col("fator"), 2).alias("custo_atualizado"),
         F.round("x.proporcao", 4).alias("proporcao"),
         F.round(F.col("x.base") * F.col("fator") * F.col("x.proporcao"), 2).alias("custo_ponderado"))
+
+
+# Cumulative factor over every readable month of the series, in plain SQL over the raw table.
+INFLATION_FACTOR_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', try_strptime(trim(data), '%d/%m/%Y')) AS DATE) AS mes,
+         MAX(TRY_CAST(trim(valor) AS DOUBLE)) AS valor
+  FROM ipca_monthly GROUP BY 1
+)
+SELECT MIN(mes) AS inicio, MAX(mes) AS fim, CAST(COUNT(*) AS INTEGER) AS meses,
+       CAST(ROUND(PRODUCT(1 + valor / 100), 6) AS DECIMAL(12,6)) AS fator
+FROM m WHERE mes IS NOT NULL AND valor IS NOT NULL
+"""
