@@ -16,20 +16,23 @@ def fleet_now(readings: DataFrame, alerts: DataFrame, shift_table: DataFrame, dr
     """Per non-archived driver with a reading at or before ``as_of``: latest state, trend
     against the mean of the previous readings, open shift, vehicle, alerts today, risk.
 
-    The previous-N readings come from a ``row_number() <= N`` window, which Spark limits
-    per partition before the shuffle, so a driver with a long history moves N rows."""
+    Only the readings at the driver's ``previous + 1`` most recent instants can matter.
+    They are picked by a ``dense_rank() <= previous + 1`` window, which Spark limits inside
+    each input partition before the shuffle by driver, so a driver with a long history
+    (or a third of all readings) moves a handful of rows; everything after works on them."""
     at = F.lit(as_of).cast("timestamp")
-    r = readings.filter(F.col("registrado_em") <= at)
-    latest = r.groupBy(DRIVER).agg(F.max(F.struct("registrado_em", "device_id", "score_fadiga", "estado", "placa_hash"))
-                                   .alias("_l"))
-    latest = latest.select(DRIVER, F.col("_l.registrado_em").alias("registrado_em"),
-                           F.col("_l.score_fadiga").alias("score"), F.col("_l.estado").alias("estado"),
-                           F.col("_l.placa_hash").alias("_reading_placa"))
-    before = r.join(latest.select(DRIVER, F.col("registrado_em").alias("_last")), DRIVER, "inner").filter(
-        F.col("registrado_em") < F.col("_last"))
-    w = Window.partitionBy(DRIVER).orderBy(F.col("registrado_em").desc(), F.col("device_id").desc())
-    prev = before.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= previous).groupBy(DRIVER).agg(
-        F.sum("score_fadiga").alias("_s"), F.count("score_fadiga").alias("_n"))
+    r = readings.filter(F.col("registrado_em") <= at).select(
+        DRIVER, "registrado_em", "device_id", "score_fadiga", "estado", "placa_hash")
+    by_driver = Window.partitionBy(DRIVER)
+    newest_first = [F.col("registrado_em").desc(), F.col("device_id").desc()]
+    recent = r.withColumn("_dr", F.dense_rank().over(by_driver.orderBy(F.col("registrado_em").desc()))).filter(
+        F.col("_dr") <= previous + 1)
+    ranked = recent.withColumn("_rn", F.row_number().over(by_driver.orderBy(*newest_first)))
+    latest = ranked.filter(F.col("_rn") == 1).select(
+        DRIVER, "registrado_em", F.col("score_fadiga").alias("score"), "estado", F.col("placa_hash").alias("_reading_placa"))
+    before = ranked.filter(F.col("_dr") > 1)
+    prev = before.withColumn("_pn", F.row_number().over(by_driver.orderBy(*newest_first))).filter(
+        F.col("_pn") <= previous).groupBy(DRIVER).agg(F.sum("score_fadiga").alias("_s"), F.count("score_fadiga").alias("_n"))
     open_shift = shift_table.filter(F.col("status") == "em_andamento").groupBy(DRIVER).agg(
         F.max_by(F.struct("iniciado_em", "placa_hash"), "iniciado_em").alias("_o")).select(
         DRIVER, F.col("_o.iniciado_em").alias("turno_inicio"), F.col("_o.placa_hash").alias("_shift_placa"))
