@@ -16,7 +16,9 @@ from test_silver_bruteforce import device_key, enters, instant
 GAP = dt.timedelta(minutes=45)
 
 
-def expected(folder, vehicle_of, readings_of, as_of):
+def greedy_shifts(folder, vehicle_of):
+    """(driver, shift) pairs from a greedy pass over each driver's batches in start order;
+    a shift holds start, end, vehicle, device and its batch keys."""
     batches = {}
     for b in pq.read_table(os.path.join(folder, "telemetry_batches.parquet")).to_pylist():
         if enters(b):
@@ -40,6 +42,11 @@ def expected(folder, vehicle_of, readings_of, as_of):
             else:
                 cur = {"start": start, "end": end, "vehicle": vehicle, "device": device, "keys": [key]}
                 out.append((driver, cur))
+    return out
+
+
+def expected(folder, vehicle_of, readings_of, as_of):
+    out = greedy_shifts(folder, vehicle_of)
     rows = []
     for driver, s in out:
         open_ = s["end"] >= as_of - dt.timedelta(hours=2)
