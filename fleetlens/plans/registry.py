@@ -185,7 +185,9 @@ def registry_integrity_checks(links: DataFrame, drivers: DataFrame) -> DataFrame
     codes = drivers.filter(F.col("arquivado_em").isNull()).groupBy(
         F.concat(F.col("empresa_cnpj_hash"), F.lit("|"), F.lower(F.trim("codigo"))).alias("entidade")
     ).count().filter("count > 1").select(F.lit("codigo_duplicado").alias("regra"), "entidade", F.col("count").alias("n"))
-    return cam_open.unionByName(veh_open).unionByName(inverted).unionByName(overlap).unionByName(codes)
+    # A null camera, vehicle, company or code names no entity, so it breaks no rule.
+    return cam_open.unionByName(veh_open).unionByName(inverted).unionByName(overlap).unionByName(codes) \
+        .filter(F.col("entidade").isNotNull())
 
 
 def last_reading_per_camera(registry: DataFrame, silver_readings: DataFrame) -> DataFrame:
@@ -218,3 +220,28 @@ SELECT motorista_hash, codigo_norm, sha256(lower(codigo_norm)) AS hash_calculado
        COALESCE(sha256(lower(codigo_norm)) = motorista_hash, FALSE) AS consistente
 FROM n
 """
+
+
+# Registry rule violations stated in plain SQL over the raw link and driver tables, as a
+# check of registry_integrity_checks (overlap stated pairwise instead of by running maxima).
+REGISTRY_INTEGRITY_SQL = """
+WITH l AS (SELECT *, COALESCE(fim, TIMESTAMP '9999-12-31') AS fim_ef FROM camera_links),
+overlapping AS (
+  SELECT DISTINCT a.device_id, a.vinculo_id
+  FROM l a JOIN l b ON a.device_id = b.device_id AND a.vinculo_id <> b.vinculo_id
+   AND a.inicio < b.fim_ef AND b.inicio < a.fim_ef)
+SELECT 'camera_duas_abertas' AS regra, device_id AS entidade, COUNT(*) AS n
+FROM camera_links WHERE fim IS NULL AND device_id IS NOT NULL GROUP BY device_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'veiculo_duas_abertas', placa_hash, COUNT(*)
+FROM camera_links WHERE fim IS NULL AND placa_hash IS NOT NULL GROUP BY placa_hash HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'intervalo_invertido', CAST(vinculo_id AS VARCHAR), 1
+FROM camera_links WHERE fim <= inicio AND vinculo_id IS NOT NULL
+UNION ALL
+SELECT 'sobreposicao_camera', device_id, COUNT(*) FROM overlapping WHERE device_id IS NOT NULL GROUP BY device_id
+UNION ALL
+SELECT 'codigo_duplicado', empresa_cnpj_hash || '|' || lower(trim(codigo)), COUNT(*)
+FROM fleet_drivers WHERE arquivado_em IS NULL AND empresa_cnpj_hash IS NOT NULL AND codigo IS NOT NULL
+GROUP BY empresa_cnpj_hash || '|' || lower(trim(codigo)) HAVING COUNT(*) > 1
+"""
