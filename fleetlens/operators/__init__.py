@@ -1,6 +1,6 @@
-"""Reusable DataFrame operators: bucketed prefix scans, ordered streaming passes, upserts
+"""Reusable DataFrame operators: bucketed prefix scans, point-in-range joins, ordered passes, upserts
 and key checks."""
 
-from . import keys, scan, sequential, upsert
+from . import keys, ranges, scan, sequential, upsert
 
-__all__ = ["keys", "scan", "sequential", "upsert"]
+__all__ = ["keys", "ranges", "scan", "sequential", "upsert"]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import time
+from ..operators.ranges import point_in_range_join
 from ..operators.scan import running_max
 from ..operators.sequential import ordered_pass
 
@@ -143,8 +144,8 @@ def match_trip(shift_table: DataFrame, trips: DataFrame, slack_h: int = 3) -> Da
     lo = F.col("partida_prevista") - F.expr(f"INTERVAL {slack_h} HOURS")
     hi = F.coalesce(F.col("chegada_prevista"), F.col("partida_prevista") + F.expr("INTERVAL 24 HOURS")) + F.expr(
         f"INTERVAL {slack_h} HOURS")
-    cand = shift_table.select(*SHIFT_KEY, "placa_hash").filter(F.col("placa_hash").isNotNull()).join(
-        t, "placa_hash", "inner").filter(F.col("iniciado_em").between(lo, hi))
+    cand = point_in_range_join(shift_table.select(*SHIFT_KEY, "placa_hash").filter(F.col("placa_hash").isNotNull()),
+                               t, ["placa_hash"], "iniciado_em", lo, hi)
     cand = cand.select(
         *SHIFT_KEY, "viagem_id",
         F.when(F.col("_trip_status") == "em_andamento", 0).otherwise(1).alias("_r"),
