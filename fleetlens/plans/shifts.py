@@ -173,17 +173,17 @@ def _progress_updates(shift_table: DataFrame, trips: DataFrame, slack_h: int) ->
     a shift takes its best band match among trips not concluded at that point."""
     slack_us = slack_h * 3_600_000_000
     day_us = 24 * 3_600_000_000
-    tp = trips.select(
-        "viagem_id", "placa_hash", F.unix_micros("partida_prevista").alias("p"),
+    tp = trips.filter(F.col("status").isin("planejada", "em_andamento")).select(
+        "viagem_id", "placa_hash", "partida_prevista", "chegada_prevista", F.unix_micros("partida_prevista").alias("p"),
         F.unix_micros("chegada_prevista").alias("c"), F.col("status").alias("s0"),
         F.col("motorista_hash").alias("m0"))
-    lo = F.col("p") - slack_us
-    hi = F.coalesce(F.col("c"), F.col("p") + day_us) + slack_us
+    slack = F.expr(f"INTERVAL {slack_h} HOURS")
+    lo = F.col("partida_prevista") - slack
+    hi = F.coalesce(F.col("chegada_prevista"), F.col("partida_prevista") + F.expr("INTERVAL 24 HOURS")) + slack
     sh = shift_table.filter(F.col("placa_hash").isNotNull()).select(
-        "placa_hash", F.col(DRIVER).alias("drv"), F.unix_micros("iniciado_em").alias("si"),
+        "placa_hash", "iniciado_em", F.col(DRIVER).alias("drv"), F.unix_micros("iniciado_em").alias("si"),
         F.unix_micros("finalizado_em").alias("sf"), F.col("status").alias("ss"))
-    cand = sh.join(tp.filter(F.col("s0").isin("planejada", "em_andamento")), "placa_hash", "inner").filter(
-        (F.col("si") >= lo) & (F.col("si") <= hi))
+    cand = point_in_range_join(sh, tp, ["placa_hash"], "iniciado_em", lo, hi)
     per_shift = cand.groupBy("placa_hash", "si", "drv", "sf", "ss").agg(
         F.collect_list(F.struct("viagem_id", "p", "c", "s0", "m0")).alias("cands"))
 

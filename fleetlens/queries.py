@@ -389,8 +389,17 @@ def coverage_verdict(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _busiest_camera_day(f: Fleet):
-    """Default target of interval deletes: the camera with most readings, on the UTC day
-    of its latest reading."""
+    """Default target of interval deletes: the camera and UTC day whose shifts took the
+    most planned trips (ties: earlier day, then camera id), so the delete also releases
+    trips; with no trip taken at all, the camera with most readings on the UTC day of
+    its latest reading."""
+    took = f.shift_trips.join(f.shifts.select("motorista_hash", "iniciado_em", "device_id"),
+                              ["motorista_hash", "iniciado_em"])
+    row = took.groupBy("device_id", F.to_date("iniciado_em").alias("dia")).agg(
+        F.countDistinct("viagem_id").alias("n")).orderBy(F.col("n").desc(), "dia", "device_id").first()
+    if row is not None:
+        day = _dt.datetime.combine(row["dia"], _dt.time())
+        return row["device_id"], day, day + _dt.timedelta(days=1)
     row = f.readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"), F.max("registrado_em").alias("last")) \
         .orderBy(F.col("n").desc(), "device_id").first()
     day = row["last"].replace(hour=0, minute=0, second=0, microsecond=0)
