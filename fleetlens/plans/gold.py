@@ -328,10 +328,17 @@ def refresh(builders: dict, target: str, spark) -> DataFrame:
 
 
 class RefreshFailed(RuntimeError):
-    pass
+    """Raised after a refresh in which some table failed; ``report`` holds every table's row."""
 
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
-def raise_on_failure(report: DataFrame) -> None:
+
+def raise_on_failure(report: DataFrame) -> DataFrame:
+    """The report itself when every table refreshed; otherwise raise, naming the failed
+    tables (one row per table, so collecting the failures is small)."""
     failed = [r["tabela"] for r in report.filter(~F.col("ok")).collect()]
     if failed:
-        raise RefreshFailed("gold tables not refreshed: " + ", ".join(failed))
+        raise RefreshFailed("gold tables not refreshed: " + ", ".join(sorted(failed)), report)
+    return report

@@ -562,7 +562,10 @@ def gold_grain_check(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_fleet_gold(spark: SparkSession, path: str, as_of=None, target: str | None = None) -> DataFrame:
     """Rebuild the six fleet gold tables into new versions under ``target`` (default: the
-    session's warehouse folder) and report rows and seconds per table."""
+    session's warehouse folder) and report rows and seconds per table. Every table is
+    attempted; if any failed, ``gold.RefreshFailed`` is raised afterwards, carrying the
+    report, while the failed tables keep their previous versions."""
     if target is None:
         target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fleet_gold"
-    return gold.refresh(_gold_builders(spark, path, as_of), target, spark)
+    report = gold.refresh(_gold_builders(spark, path, as_of), target, spark)
+    return gold.raise_on_failure(report)
