@@ -117,6 +117,28 @@ def write_alerts(new_alerts: DataFrame, path: str, existing: DataFrame | None =
     rows.withColumn("dia", time.local_date(F.col("disparado_em"))).write.mode("append").partitionBy("dia").parquet(path)
 
 
+def rewrite_days(stored: DataFrame, removed: DataFrame, keys: list[str], path: str, day: str = "dia") -> int:
+    """Delete ``removed`` (rows carrying ``keys``) from the day-partitioned table at ``path``
+    that ``stored`` reads, rewriting only the days holding removed rows; other days' files
+    are not touched. Returns the number of days rewritten.
+
+    The kept rows of the touched days are checkpointed first, so the overwrite never reads
+    the files it replaces. Dynamic overwrite replaces the days that still hold rows; a day
+    left empty is overwritten on its own with an empty (schema-only) file."""
+    spark = stored.sparkSession
+    gone = stored.join(removed.select(*keys).distinct(), keys, "left_semi")
+    days = [r[0] for r in gone.select(day).distinct().collect()]  # days of the interval: few
+    if not days:
+        return 0
+    kept = stored.filter(F.col(day).isin(days)).join(removed.select(*keys), keys, "left_anti").checkpoint(eager=True)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+    left = {r[0] for r in kept.select(day).distinct().collect()}
+    for d in days:
+        if d not in left:
+            kept.limit(0).drop(day).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day}={d}")
+    return len(days)
+
+
 def last_contact(silver_readings: DataFrame) -> DataFrame:
     """Latest reading instant and reading count per camera."""
     return silver_readings.groupBy("device_id").agg(

@@ -407,7 +407,9 @@ def _busiest_camera_day(f: Fleet):
 
 
 def delete_camera_intervals(spark: SparkSession, path: str, device=None, de=None, ate=None) -> DataFrame:
-    """Rows removed per table when deleting a camera's shifts overlapping [de, ate)."""
+    """Rows removed per table when deleting a camera's shifts overlapping [de, ate).
+    ``audit.apply_interval_delete`` carries the same delete out on stored day-partitioned
+    silver tables, rewriting only the touched days."""
     f = Fleet.of(spark, path)
     if device is None:
         device, de, ate = _busiest_camera_day(f)
