@@ -1,5 +1,7 @@
-"""Readers of the raw inputs: telemetry batch objects, registries, accident files."""
+"""Readers of the raw inputs: telemetry batch objects, registries, accident files and the
+accident catalog pages."""
 
+from .catalog import extract_catalog
 from .tables import Tables, read_bronze_json, read_prf_csv
 
-__all__ = ["Tables", "read_bronze_json", "read_prf_csv"]
+__all__ = ["Tables", "extract_catalog", "read_bronze_json", "read_prf_csv"]
