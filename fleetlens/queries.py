@@ -454,10 +454,11 @@ def ingest_health_windows(spark: SparkSession, path: str, limiar: int = 5) -> Da
 
 
 def bronze_retention_plan(spark: SparkSession, path: str, as_of=None, dias_retencao: int = 365) -> DataFrame:
-    """Storage tier of each raw ingest-date partition (default as_of: the data's as_of)."""
-    f = Fleet.of(spark, path)
-    at = as_of if as_of is not None else f.as_of.date()
-    return audit.retention_plan(f.batches, at, dias_retencao)
+    """Storage tier of each raw ingest-date partition (default as_of: the day after the
+    latest ingest date, the storage's own today)."""
+    batches = Tables(spark, path).telemetry_batches
+    at = as_of if as_of is not None else audit.day_after_last_partition(batches)
+    return audit.retention_plan(batches, at, dias_retencao)
 
 
 def pause_effectiveness(spark: SparkSession, path: str) -> DataFrame:
