@@ -23,27 +23,53 @@ from pyspark.sql import functions as F
 
 from .store import saved
 
-SPACE = r"[\x20\x09-\x0D]+"
+def _tidy_lines(text: Column) -> Column:
+    """The lines of a text with single spaces between words. Few texts need a pass for that."""
+    odd = text.contains("  ")
+    for space in "\t\v\f\r":
+        odd |= text.contains(space)
+    single = F.when(odd, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text)
+    return F.split(single, "\n")
 
 
-def _words(line: Column) -> Column:
-    return F.filter(F.split(line, SPACE), lambda w: w != "")
+def _row() -> Column:
+    """What tells documents apart, should they share a doc_id."""
+    return F.xxhash64("doc_id", "text")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, at, words) of every line with a word; ``doc`` orders documents by doc_id."""
-    doc = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("doc_id", "text").alias("row"))
-    return docs.select(doc.alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "doc", "at", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc, at, line, halves) of every line with a word: where it stands, its hash and, from
+    ``min_words`` words on, its half keys. ``doc`` orders documents by doc_id."""
+    doc = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), _row().alias("row"))
+    lines = docs.select(doc.alias("doc"), F.posexplode(_tidy_lines(F.col("text"))).alias("at", "text")).select(
+        "doc", "at", F.trim("text").alias("text")).where("text <> ''")
+    words = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))) + 1
+    return lines.withColumn("words", words).select(
+        "doc", "at", F.xxhash64("text").alias("line"),
+        F.when(F.col("words") >= min_words, _half_keys(F.col("text"), F.col("words"))).alias("halves"))
 
 
-def _half_keys(words: Column) -> Column:
+def _half_keys(text: Column, words: Column) -> Column:
     """Hashes of the first and last half of a line, as they are for it and for a line with one
     word more or less."""
-    n = F.size(words)
-    halves = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
-    return F.flatten(F.transform(halves, lambda h: F.array(
-        F.xxhash64(F.lit("start"), F.slice(words, 1, h)), F.xxhash64(F.lit("end"), F.slice(words, n - h + 1, h)))))
+    def keys(half: Column) -> Column:
+        return F.array(F.xxhash64(F.lit("start"), F.call_function("substring_index", text, F.lit(" "), half)),
+                       F.xxhash64(F.lit("end"), F.call_function("substring_index", text, F.lit(" "), -half)))
+
+    half = F.floor(words / 2).cast("int")
+    return F.when(words % 2 == 1, keys(half)).otherwise(F.concat(keys(half), keys(half - 1)))
+
+
+def _masks(positions: DataFrame) -> DataFrame:
+    """(row, n, mask) from (row, at): how many lines of a document are meant, and a byte for each line
+    up to the last of them, 1 if it is meant. That tells any line's lot in constant time."""
+    lists = saved(positions.groupBy("row").agg(F.array_sort(F.collect_set("at")).alias("at")))
+    gaps = F.transform("at", lambda at, k: F.repeat(F.lit("0"), at - F.coalesce(F.get("at", k - 1), F.lit(-1)) - 1))
+    return lists.select("row", F.size("at").alias("n"), F.concat(F.array_join(gaps, "1"), F.lit("1")).cast("binary").alias("mask"))
+
+
+def _meant(i: Column) -> Column:
+    return F.substring(F.col("mask"), i + 1, 1) == F.lit(b"1")
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -87,29 +113,25 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     same one. (With five words, one different word leaves a similarity of 0.8.) Lines are equal if
     their words are; lines without words stay. Documents without doc_id come last; rows that repeat
     a document are treated alike; null and empty texts stay as they are."""
-    halves = F.when(F.size("words") >= min_words, _half_keys(F.col("words")))
-    lines = saved(_lines(docs).select("doc", "at", F.xxhash64("words").alias("line"), halves.alias("halves")))
+    lines = saved(_lines(docs, min_words))
     distinct = lines.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"))
     half = lines.select("line", F.explode("halves").alias("half"))
     met = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
-    asked = distinct.join(half.join(met, "half").select("line").distinct(), "line").select("first.*")
-    texts = saved(_lines(docs).join(asked, ["doc", "at"]).groupBy(F.xxhash64("words").alias("line")).agg(
-        F.first(F.struct("doc", "at")).alias("first"), F.first("words").alias("words")))
-    copies = near_copies(texts).select("line", F.lit(True).alias("copy")).distinct()
+    asked = distinct.join(half.join(met, "half").select("line").distinct(), "line")
+    copies = near_copies(_texts(docs, asked)).select("line", F.lit(True).alias("copy")).distinct()
     fate = distinct.join(copies, "line", "left")
-    dropped = saved(lines.join(fate, "line").where(F.col("copy") | (F.struct("doc", "at") > F.col("first"))).groupBy(
-        "doc.row").agg(F.array_sort(F.collect_set("at")).alias("dropped")))
-    return _cut(docs, dropped)
-
-
-def _cut(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the lines at the positions in ``dropped`` (row, dropped), which become a
-    mask with one byte for each line, so that any line's fate is looked up in constant time."""
-    gaps = F.transform("dropped", lambda at, k: F.repeat(F.lit("0"), at - F.coalesce(F.get("dropped", k - 1), F.lit(-1)) - 1))
-    masks = dropped.select(F.col("row").alias("_row"), F.size("dropped").alias("_n"),
-                           F.concat(F.array_join(gaps, "1"), F.lit("1")).cast("binary").alias("_mask"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: F.substring(F.col("_mask"), i + 1, 1) != F.lit(b"1"))
-    text = F.when(F.col("_n").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(masks, "_row", "left").select(
-        *columns, F.coalesce("_n", F.lit(0)).alias("lines_dropped"))
+    dropped = lines.join(fate, "line").where(F.col("copy") | (F.struct("doc", "at") > F.col("first"))).select("doc.row", "at")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~_meant(i))
+    text = F.when(F.col("n").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    return docs.withColumn("_row", _row()).join(_masks(dropped), F.col("_row") == F.col("row"), "left").select(
+        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce("n", F.lit(0)).alias("lines_dropped"))
+
+
+def _texts(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """(line, first, words) of the lines in ``asked`` (line, first), read where they stand first."""
+    asked = saved(asked)
+    found = docs.select(_row().alias("row"), _tidy_lines(F.col("text")).alias("lines")).join(
+        _masks(asked.select("first.doc.row", "first.at")), "row")
+    texts = found.select(F.explode(F.filter("lines", lambda line, i: _meant(i))).alias("text")).select(F.trim("text").alias("text"))
+    words = texts.groupBy(F.xxhash64("text").alias("line")).agg(F.first("text").alias("text"))
+    return saved(words.join(asked, "line").select("line", "first", F.split("text", " ").alias("words")))
