@@ -76,11 +76,14 @@ def plan(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3) -> DataFr
         "_draw", F.xxhash64("doc_id"))
     d = d.withColumn("_passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
     d = d.withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
-    draw = (["number"], F.shiftright("_draw", 54), ["_draw", "doc_id", "size"])
+    d = d.withColumn("_bucket", F.shiftright("_draw", 54))
+    draw = (["number"], F.col("_bucket"), ["_draw", "doc_id", "size"])
     d = running_sum(d, *draw, F.col("size"), "_upto")
-    first = F.col("_upto") <= F.col("_rest")
-    room = d.groupBy("number").agg((F.max("_rest") - F.coalesce(F.max(F.when(first, F.col("_upto"))), F.lit(0))).alias("_room"))
-    d = d.join(room, "number").withColumn("_small", ~first & (F.col("size") <= F.col("_room")))
+    first, source = F.col("_upto") <= F.col("_rest"), Window.partitionBy("number")
+    # what the first pass leaves of a source's rest, told to each of its buckets
+    room = d.groupBy("number", "_bucket").agg(F.max("_rest").alias("r"), F.max(F.when(first, F.col("_upto"))).alias("u")).select(
+        "number", "_bucket", (F.max("r").over(source) - F.coalesce(F.max("u").over(source), F.lit(0))).alias("_room"))
+    d = d.join(room, ["number", "_bucket"]).withColumn("_small", ~first & (F.col("size") <= F.col("_room")))
     d = running_sum(d, *draw, F.when(F.col("_small"), F.col("size")).otherwise(0), "_filled")
     fills = F.col("_small") & (F.col("_filled") - F.col("size") / 2 < F.col("_room"))
     d = d.withColumn("_copies", (F.col("_passes") + (first | fills).cast("long")).cast("int")).withColumn(
