@@ -114,12 +114,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     their words are; lines without words stay. Documents without doc_id come last; rows that repeat
     a document are treated alike; null and empty texts stay as they are."""
     lines = saved(_lines(docs, min_words))
-    distinct = lines.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"))
+    distinct = lines.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("times"))
     half = lines.select("line", F.explode("halves").alias("half"))
     met = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
-    asked = distinct.join(half.join(met, "half").select("line").distinct(), "line")
+    asked = distinct.join(half.join(met, "half").select("line").distinct(), "line").select("line", "first")
     copies = near_copies(_texts(docs, asked)).select("line", F.lit(True).alias("copy")).distinct()
-    fate = distinct.join(copies, "line", "left")
+    # a table of its own, so that the occurrences of a very frequent line can be split over tasks
+    fate = saved(distinct.join(copies, "line", "left").where("times > 1 OR copy").select("line", "first", "copy"))
     dropped = lines.join(fate, "line").where(F.col("copy") | (F.struct("doc", "at") > F.col("first"))).select("doc.row", "at")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~_meant(i))
     text = F.when(F.col("n").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
