@@ -88,8 +88,9 @@ def shared_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
 
     some = docs.where("doc_id IS NOT NULL AND text <> ''")
     chunks = saved(some.select("doc_id", F.posexplode(F.pandas_udf(of, "array<long>")("text")).alias("i", "digest")))
-    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where(
-        "keeper < last").select("digest", "keeper")
+    # a table of its own, so that the places of a very frequent chunk can be split over tasks
+    shared = saved(chunks.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where(
+        "keeper < last").select("digest", "keeper"))
     repeated = chunks.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id").agg(
         F.collect_list("i").alias("_i"), F.collect_list("keeper").alias("_keepers"))
 
