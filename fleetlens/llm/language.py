@@ -108,12 +108,13 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 400,
     lowest hashes of doc_id; that bounds the cost of training, not of what the model is applied to.
     Rows without text or lang teach nothing; without any, the model knows no language."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count()
-    share = F.least(F.lit(1.0), F.lit(float(docs_per_language)) / F.col("count"))
-    drawn = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_003)) < share * 1_000_003)
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_003)) / 1_000_003
+    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(docs_per_language / n)) for k, n in sizes.items()], F.lit(0.0))
+    drawn = labelled.where(place < share)
     words = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     counts = words.groupBy("lang", "word").count().persist()
-    languages = [r.lang for r in sizes.orderBy("lang").collect()]
     chances = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(rounds if languages else 0):
         used = np.zeros_like(chances)
