@@ -122,10 +122,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     # a table of its own, so that the occurrences of a very frequent line can be split over tasks
     fate = saved(distinct.join(copies, "line", "left").where("times > 1 OR copy").select("line", "first", "copy"))
     dropped = lines.join(fate, "line").where(F.col("copy") | (F.struct("doc", "at") > F.col("first"))).select("doc.row", "at")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~_meant(i))
-    text = F.when(F.col("n").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    return docs.withColumn("_row", _row()).join(_masks(dropped), F.col("_row") == F.col("row"), "left").select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce("n", F.lit(0)).alias("lines_dropped"))
+    kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~_meant(i))
+    text = F.when(F.col("n").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    packed = docs.select(_row().alias("row"), F.struct("*").alias("doc"))  # names in docs can't clash
+    return packed.join(_masks(dropped), "row", "left").select(F.col("doc").withField("text", text).withField(
+        "lines_dropped", F.coalesce("n", F.lit(0))).alias("doc")).select("doc.*")
 
 
 def _texts(docs: DataFrame, asked: DataFrame) -> DataFrame:

@@ -101,6 +101,6 @@ def mixed(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3) -> DataF
     several times is there as many times. Rows that share a doc_id (or lack one) are taken alike."""
     times = plan(docs, curriculum, max_repeats).groupBy(F.col("doc_id").alias("_id")).agg(
         F.min("positions").alias("_positions")).where(F.size("_positions") > 0)
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        *[docs[c] for c in docs.columns], F.explode("_positions").alias("_position"))
-    return taken.repartitionByRange("_position").sortWithinPartitions("_position", "doc_id").drop("_position")
+    packed = docs.select(F.col("doc_id").alias("_key"), F.struct("*").alias("doc"))  # names in docs can't clash
+    taken = packed.join(times, F.col("_key").eqNullSafe(F.col("_id"))).select("doc", F.explode("_positions").alias("_position"))
+    return taken.repartitionByRange("_position").sortWithinPartitions("_position", "doc.doc_id").select("doc.*")

@@ -157,6 +157,6 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98, dims: int = 6) -> D
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     known = distinct.join(counts, "id", "left").join(classes, "id", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("c"))
-    return vectors.join(known, ["label", "embedding"], "left").select(
+    return vectors.select("vec_id", "label", "embedding").join(known, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("c", "vec_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
