@@ -59,6 +59,12 @@ def minutes_between(later: Column, earlier: Column) -> Column:
     return micros.cast("decimal(38,6)") / F.lit(60_000_000)
 
 
+def whole_hours_between(later: Column, earlier: Column) -> Column:
+    """Hours passed in full, by whole microseconds; negative before ``earlier``."""
+    micros, hour = F.unix_micros(later) - F.unix_micros(earlier), F.lit(3_600_000_000)
+    return ((micros - F.pmod(micros, hour)) / hour).cast("int")
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
     micros = F.unix_micros(later) - F.unix_micros(earlier)
     return micros.cast("decimal(38,6)") / F.lit(3_600_000_000)

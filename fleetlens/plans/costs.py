@@ -210,13 +210,15 @@ def company_overrides(rate: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def accident_cost(profile: DataFrame, factor: float, years: int = 5) -> DataFrame:
+def accident_cost(profile: DataFrame, factor: float, years: int | None = None) -> DataFrame:
     """Current cost per severity (2014 cost × inflation factor) weighted by the severity mix
-    of the last ``years`` accident years; default mix while no accident file is loaded."""
+    of all loaded accident years, or of the last ``years``; default mix while no accident
+    file is loaded."""
     defaults = {k: v for k, v, _ in ROI_DEFAULTS}
     mix = profile.filter(F.col("recorte") == "todos")
-    recent = mix.select("ano").distinct().orderBy(F.col("ano").desc()).limit(years)
-    m = mix.join(recent, "ano", "left_semi").agg(
+    if years is not None:
+        mix = mix.join(mix.select("ano").distinct().orderBy(F.col("ano").desc()).limit(years), "ano", "left_semi")
+    m = mix.agg(
         F.sum("acidentes").alias("n"), F.sum("com_fatais").alias("f"), F.sum("com_feridos").alias("i"),
         F.sum("sem_vitimas").alias("s"))
     fat = F.coalesce(F.col("f") / F.nullif(F.col("n"), F.lit(0)), F.lit(float(defaults["proporcao_fatal_padrao"])))

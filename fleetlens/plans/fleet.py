@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from .. import session
+from ..functions import time
 from ..sources import Tables
 from . import bronze, registry, shifts, silver
 
 
 class Fleet:
     def __init__(self, spark: SparkSession, path: str, as_of=None, gap_min: int = 45,
-                 batches: DataFrame | None = None, materialise: bool = True):
+                 batches: DataFrame | None = None, materialise: bool = True, until=None):
         self.spark = spark
         self.t = Tables(spark, path)
         self._as_of = as_of
         self.gap_min = gap_min
         self._batches = batches
         self.materialise = materialise
+        self.until = until
 
     _shared: dict = {}
 
@@ -62,7 +64,19 @@ class Fleet:
 
     @cached_property
     def status(self) -> DataFrame:
-        return bronze.with_status(self.batches)
+        """Batches with their verdicts. Each is judged whole; only then are readings later
+        than ``until`` left out."""
+        judged = bronze.with_status(self.batches)
+        if self.until is None:
+            return judged
+        at = F.lit(self.until).cast("timestamp")
+        return judged.withColumn("leituras", F.filter("leituras", lambda r: F.coalesce(
+            time.parse_instant(r["registrado_em"]) <= at, F.lit(True))))
+
+    @property
+    def latest_reading(self):
+        """The instant of the latest silver reading, None without any."""
+        return self.readings.agg(F.max("registrado_em")).first()[0]
 
     # silver ----------------------------------------------------------------------------
     @cached_property
@@ -138,14 +152,10 @@ class Fleet:
         return shifts.shift_trips(self.shifts, self.t.planned_trips)
 
     def limited_to(self, as_of) -> "Fleet":
-        """The same pipeline over facts at or before ``as_of`` (readings later than it
-        are left out of their batches)."""
+        """The same pipeline over facts at or before ``as_of``."""
         key = (id(self.spark), self.t.path, "limited", as_of, self.gap_min)
         if key in Fleet._shared:
             return Fleet._shared[key]
-        at = F.lit(as_of).cast("timestamp")
-        kept = self.batches.withColumn("leituras", F.filter("leituras", lambda r: F.coalesce(
-            F.trim(r["registrado_em"]).try_cast("timestamp") <= at, F.lit(True))))
-        Fleet._shared[key] = Fleet(self.spark, self.t.path, as_of, self.gap_min, batches=kept,
-                                   materialise=self.materialise)
+        Fleet._shared[key] = Fleet(self.spark, self.t.path, as_of, self.gap_min, batches=self._batches,
+                                   materialise=self.materialise, until=as_of)
         return Fleet._shared[key]

@@ -133,7 +133,7 @@ def alert_cube(alerts: DataFrame, timeline: DataFrame, centre_log: DataFrame, re
 
 
 def _driving_hour(fact_ts: str) -> Column:
-    h = F.floor(time.hours_between(F.col(fact_ts), F.col("iniciado_em")))
+    h = time.whole_hours_between(F.col(fact_ts), F.col("iniciado_em"))
     return F.least(F.greatest(h, F.lit(0)), F.lit(14)).cast("int")
 
 
@@ -162,7 +162,7 @@ def fatigue_by_driving_hour(readings: DataFrame, alerts: DataFrame, regions: Dat
 
 def shift_fatigue_curve(readings: DataFrame) -> DataFrame:
     r = readings.filter(F.col("iniciado_em").isNotNull()).withColumn(
-        "hora_do_turno", F.floor(time.hours_between(F.col("registrado_em"), F.col("iniciado_em"))).cast("int"))
+        "hora_do_turno", time.whole_hours_between(F.col("registrado_em"), F.col("iniciado_em")))
     g = r.groupBy(DRIVER, "iniciado_em", "hora_do_turno").agg(
         F.count(F.lit(1)).alias("leituras"),
         F.sum("score_fadiga").alias("_ss"), F.count("score_fadiga").alias("_ns"),

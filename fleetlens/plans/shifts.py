@@ -94,10 +94,12 @@ def shifts(sessioned: DataFrame, silver_readings: DataFrame, as_of, stale_hours:
 
 def with_status(g: DataFrame, as_of, stale_hours: int = 2) -> DataFrame:
     at = F.lit(as_of).cast("timestamp")
-    open_ = F.col("finalizado_em") >= at - F.expr(f"INTERVAL {int(stale_hours)} HOURS")
+    latest = F.max("iniciado_em").over(Window.partitionBy(DRIVER))  # a driver's earlier shifts are over
+    g = g.withColumn("_latest", latest)
+    open_ = (F.col("finalizado_em") >= at - F.expr(f"INTERVAL {int(stale_hours)} HOURS")) & (F.col("iniciado_em") == F.col("_latest"))
     minutes = F.round(time.minutes_between(F.col("finalizado_em"), F.col("iniciado_em")), 0).cast("int")
     return g.withColumn("status", F.when(open_, F.lit("em_andamento")).otherwise(F.lit("concluido"))).withColumn(
-        "duracao_minutos", F.when(open_, F.lit(None).cast("int")).otherwise(minutes))
+        "duracao_minutos", F.when(open_, F.lit(None).cast("int")).otherwise(minutes)).drop("_latest")
 
 
 SHIFT_COLUMNS = [DRIVER, "iniciado_em", "finalizado_em", "placa_hash", "device_id", "n_lotes", "n_leituras",

@@ -17,7 +17,7 @@ from .functions import time as ftime
 from .plans import accidents as acc
 from .plans import audit, bronze, costs, gold, live, registry, shifts, silver
 from .plans.fleet import Fleet
-from .sources import Tables
+from .sources import Tables, extract_catalog
 
 
 # raw → silver ------------------------------------------------------------------------------
@@ -122,9 +122,7 @@ def close_stale_shifts(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     f = Fleet.of(spark, path, as_of)
     at = f.as_of
     limited = f.batches.filter(F.col("ingest_timestamp") <= F.lit(at).cast("timestamp"))
-    g = Fleet(spark, path, at, batches=limited.withColumn(
-        "leituras", F.filter("leituras", lambda r: F.coalesce(
-            F.trim(r["registrado_em"]).try_cast("timestamp") <= F.lit(at).cast("timestamp"), F.lit(True)))))
+    g = Fleet(spark, path, at, batches=limited, until=at)
     return shifts.close_stale(g.shifts, at)
 
 
@@ -222,16 +220,18 @@ def route_performance(spark: SparkSession, path: str) -> DataFrame:
 def live_fleet_view(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Latest state, trend, shift, vehicle, alerts today and risk of each active driver."""
     f = Fleet.of(spark, path, as_of)
-    g = f.limited_to(f.as_of)
-    return live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, f.as_of)
+    at = as_of or f.latest_reading or f.as_of  # by default the last moment that is known
+    g = f.limited_to(at)
+    return live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, at)
 
 
 def longest_driving_top3(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Three drivers longest into their open shift with 45 planned minutes left."""
     f = Fleet.of(spark, path, as_of)
-    g = f.limited_to(f.as_of)
-    view = live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, f.as_of)
-    return live.longest_driving(view, shifts.match_trip(g.shifts, f.t.planned_trips), f.t.planned_trips, f.as_of)
+    at = as_of or f.latest_reading or f.as_of
+    g = f.limited_to(at)
+    view = live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, at)
+    return live.longest_driving(view, shifts.match_trip(g.shifts, f.t.planned_trips), f.t.planned_trips, at)
 
 
 def period_rollup(spark: SparkSession, path: str) -> DataFrame:
@@ -367,7 +367,7 @@ def roi_parameter_resolution(spark: SparkSession, path: str) -> DataFrame:
 
 
 def accident_cost_by_severity(spark: SparkSession, path: str) -> DataFrame:
-    """Accident cost per severity at current prices, weighted by the recent severity mix."""
+    """Accident cost per severity at current prices, weighted by the severity mix."""
     t = Tables(spark, path)
     factor = costs.inflation_factor(t.ipca_monthly, costs.COST_BASE_MONTH).first()["fator"]
     return costs.accident_cost(acc.sleep_profile(_prf_base(spark, path)), float(factor))
@@ -486,14 +486,19 @@ def policy_response(spark: SparkSession, path: str, until=None) -> DataFrame:
 
 
 def expected_shift_calendar(spark: SparkSession, path: str, date_from=None, date_to=None) -> DataFrame:
-    """Expected driving windows per active driver and local date (default: the local dates
+    """Scheduled driving windows per driver and local date (default: the local dates
     of the telemetry span)."""
     f = Fleet.of(spark, path)
     if date_from is None or date_to is None:
         row = f.readings.agg(F.min(ftime.local_date(F.col("registrado_em"))),
                              F.max(ftime.local_date(F.col("registrado_em")))).first()
         date_from, date_to = date_from or row[0], date_to or row[1]
-    return audit.expected_calendar(f.t.fleet_drivers, date_from, date_to)
+    return audit.expected_calendar(f.t.work_schedules, date_from, date_to)
+
+
+def prf_catalog_extraction(spark: SparkSession, path: str) -> DataFrame:
+    """Current file id of each accident file year and data set, from fetched catalog pages."""
+    return extract_catalog(Tables(spark, path).prf_catalog_pages, -F.unix_micros("obtida_em"))
 
 
 def fatigue_forecast(spark: SparkSession, path: str, horizonte_min: int = 30) -> DataFrame:

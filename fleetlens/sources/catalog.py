@@ -1,60 +1,70 @@
-"""File list of the road-police open-data catalog page.
-
-The catalog is an HTML table; each row names an accident year and a dataset and links
-to the file on a file-sharing drive. Given a table of fetched pages (``url``, ``html``,
-plus an ordering column), rows are cut out with a regular expression and numbered in
-page order, their text is reduced to plain words, and the first drive link of every row
-naming a year and one of the two datasets gives that (year, dataset) its file id. When
-several rows name the same (year, dataset), the first one (earliest page, then earliest
-row) wins. Some rows carry a second link that belongs to another row, so only the first
-link of a row counts. The person-level "all causes" dataset is another table and is left
-out: its label differs from the person-level one.
+"""The list of accident files on fetched copies of the open-data catalog page.
+
+A page has a table with one row per file: a title such as "Acidentes 2024 (Agrupados por pessoa)"
+and a link to the file. An HTML parser reads rows, titles and links, so tags and character
+references inside a title make no difference.
 """
 
 from __future__ import annotations
 
-import html
+from html.parser import HTMLParser
+from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Exact dataset labels as printed on the catalog page, and the dataset each one names.
-DATASET_LABELS = {
-    "ocorrencias": "(Agrupados por ocorrência)",
-    "pessoas": "(Agrupados por pessoa)",
-}
-
-ROW = r"(?is)<tr[^>]*>(.*?)</tr>"
-YEAR = r"Acidentes (\d{4})"
-DRIVE_LINK = r'href="[^"]*?/file/d/([A-Za-z0-9_-]+)'
-
-
-@F.pandas_udf(T.StringType())
-def unescape_html(s: pd.Series) -> pd.Series:
-    """HTML character references (named and numeric) replaced by their characters."""
-    return s.map(lambda v: None if v is None else html.unescape(v))
-
-
-def plain_text(row_html) -> F.Column:
-    """Row text without tags, entities resolved, whitespace runs collapsed, trimmed."""
-    no_tags = F.regexp_replace(row_html, "<[^>]+>", " ")
-    return F.trim(F.regexp_replace(unescape_html(no_tags), r"\s+", " "))
-
-
-def extract_catalog(pages: DataFrame, order: str = "page_order") -> DataFrame:
-    """(ano, conjunto, arquivo_id) per year and dataset listed on the pages; ``order``
-    ranks the pages (earlier pages win)."""
-    rows = pages.select(order, F.posexplode(F.regexp_extract_all("html", F.lit(ROW), 1)).alias("pos", "row_html"))
-    rows = rows.select(order, "pos", "row_html", plain_text(F.col("row_html")).alias("texto"))
-    rows = rows.select(
-        order, "pos",
-        F.regexp_extract("texto", YEAR, 1).alias("ano"),
-        F.regexp_extract("row_html", DRIVE_LINK, 1).alias("arquivo_id"),
-        F.explode(F.array(*[
-            F.when(F.col("texto").contains(label), F.lit(name)) for name, label in DATASET_LABELS.items()
-        ])).alias("conjunto"),
-    ).filter((F.col("ano") != "") & (F.col("arquivo_id") != "") & F.col("conjunto").isNotNull())
-    first = rows.groupBy("ano", "conjunto").agg(F.min_by("arquivo_id", F.struct(order, "pos")).alias("arquivo_id"))
-    return first.select(F.col("ano").cast("int").alias("ano"), "conjunto", "arquivo_id")
+
+# The data set that each label in a title's parentheses names.
+DATASETS = {"Agrupados por ocorrência": "ocorrencias", "Agrupados por pessoa": "pessoas"}
+
+
+class FileTable(HTMLParser):
+    """Collects [title, first link] of every table row."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.rows: list[list] = []
+        self.inside = False
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "tr":
+            self.inside = True
+            self.rows.append(["", None])
+        elif tag == "a" and self.inside and self.rows[-1][1] is None:
+            self.rows[-1][1] = dict(attrs).get("href")
+
+    def handle_endtag(self, tag):
+        if tag == "tr":
+            self.inside = False
+
+    def handle_data(self, data):
+        if self.inside:
+            self.rows[-1][0] += data
+
+
+def listed_files(page: str | None) -> list[tuple[int, str, str]]:
+    """(ano, conjunto, arquivo_id) of the accident files on one page, in the page's order."""
+    found = []
+    for title, link in FileTable(page or "").rows:
+        name, _, label = " ".join(title.split()).partition(" (")
+        subject, _, year = name.rpartition(" ")
+        steps = urlsplit(link or "").path.split("/")
+        file_id = steps[steps.index("d") + 1:][:1] if "d" in steps else []
+        dataset = DATASETS.get(label.partition(")")[0])
+        if subject == "Acidentes" and year.isdecimal() and dataset and file_id and file_id[0]:
+            found.append((int(year), dataset, file_id[0]))
+    return found
+
+
+def extract_catalog(pages: DataFrame, order: str | Column = "page_order") -> DataFrame:
+    """(ano, conjunto, arquivo_id) for each year and data set on ``pages`` (html). Where several
+    rows list the same, the page that comes first by ``order`` wins, and on it the first row."""
+    def of(html: pd.Series) -> pd.Series:
+        return html.map(listed_files, na_action=None)
+
+    files = F.pandas_udf(of, "array<struct<ano:int,conjunto:string,arquivo_id:string>>")
+    order = F.col(order) if isinstance(order, str) else order
+    rows = pages.select(order.alias("page"), F.posexplode(files("html")).alias("row", "file")).select("page", "row", "file.*")
+    return rows.groupBy("ano", "conjunto").agg(F.min_by("arquivo_id", F.struct("page", "row")).alias("arquivo_id"))

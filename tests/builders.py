@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fleetlens.streaming.telemetry import TELEMETRY_SCHEMA
 
-BASE = dt.datetime(2026, 10, 10, 8, 0, 0)
+BASE = dt.datetime(2031, 3, 4, 11, 30, 0)
 
 
 def reading(ts: dt.datetime | str | None, score=40.0, estado="alerta", **extra):
@@ -25,7 +25,7 @@ def alert(ts, tipo="sonolencia", gravidade="media", score=75.0, other_time=None)
             "score_fadiga": score, "mensagem": None}
 
 
-def batch(key: str, ingest: dt.datetime, readings, device="dg-edge-0500", driver="d" * 64, alerts=(), **extra):
+def batch(key: str, ingest: dt.datetime, readings, device="cab-77", driver="d" * 64, alerts=(), **extra):
     row = {"bronze_key": key, "ingest_id": key, "ingest_timestamp": ingest, "api_request_id": None,
            "source_ip": "10.0.0.1", "schema_version": "1.0", "device_id": device, "motorista_hash": driver,
            "veiculo_hash": None, "tipo_veiculo": None, "turno_id": None, "enviado_em": None,
