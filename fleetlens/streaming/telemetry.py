@@ -157,23 +157,30 @@ _COOLDOWN_STATE = T.StructType([
 def cooldown_alerts(readings: DataFrame, minutes: int = 20) -> DataFrame:
     """Alerts of drowsy readings with a per-driver cooldown kept as streaming state.
 
-    A reading at or before the latest reading already processed for its driver is late
-    and skipped: an emitted alert is never revisited."""
+    A reading of any kind at or before the latest one processed in an earlier micro-batch for
+    its driver is late and skipped: an emitted alert is never revisited. Tasks keep only the
+    drowsy readings of a micro-batch in memory."""
     cd_us = minutes * 60 * 1_000_000
-    src = readings.filter(F.col("estado") == "sonolento").select(
+    src = readings.filter(F.col("motorista_hash").isNotNull()).select(
         "motorista_hash", F.unix_micros("registrado_em").alias("t"), "device_id",
+        F.coalesce(F.col("estado") == "sonolento", F.lit(False)).alias("drowsy"),
         F.col("score_fadiga").cast("double").alias("score_fadiga"), "duracao_olhos_fechados_ms",
         F.col("head_pitch").cast("double").alias("head_pitch"))
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_alert, seen_t, seen_dev = state.get if state.exists else (None, None, None)
-        frames = [b for b in batches]
-        pdf = pd.concat(frames).sort_values(["t", "device_id"]) if frames else pd.DataFrame()
+        latest, drowsy = (seen_t, seen_dev), []
+        for pdf in batches:
+            if seen_t is not None:
+                pdf = pdf[(pdf.t > seen_t) | ((pdf.t == seen_t) & (pdf.device_id > seen_dev))]
+            if len(pdf):
+                t = int(pdf.t.max())
+                last = (t, pdf.device_id[pdf.t == t].max())
+                latest = last if latest[0] is None else max(latest, last)
+                drowsy.append(pdf[pdf.drowsy])
         out = []
-        for row in pdf.itertuples(index=False):
-            if seen_t is not None and (row.t, row.device_id) <= (seen_t, seen_dev):
-                continue
-            seen_t, seen_dev = int(row.t), row.device_id
+        rows = pd.concat(drowsy).sort_values(["t", "device_id"]) if drowsy else pd.DataFrame()
+        for row in rows.itertuples(index=False):
             if last_alert is None or row.t - last_alert >= cd_us:
                 last_alert = int(row.t)
                 eyes, pitch, score = row.duracao_olhos_fechados_ms, row.head_pitch, row.score_fadiga
@@ -181,7 +188,7 @@ def cooldown_alerts(readings: DataFrame, minutes: int = 20) -> DataFrame:
                         "cabeca_baixa" if pd.notna(pitch) and pitch <= -15 else "sonolencia")
                 sev = "critica" if score >= 90 else "alta" if score >= 80 else "media"
                 out.append((key[0], pd.Timestamp(int(row.t), unit="us"), row.device_id, kind, sev, score))
-        state.update((last_alert, seen_t, seen_dev))
+        state.update((last_alert, *latest))
         yield pd.DataFrame(out, columns=[f.name for f in _COOLDOWN_OUT.fields])
 
     return src.groupBy("motorista_hash").applyInPandasWithState(
@@ -193,8 +200,7 @@ _SESSION_OUT = T.StructType([
     T.StructField("fim", T.TimestampType()), T.StructField("n_leituras", T.LongType()),
 ])
 _SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("keys", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("t", T.ArrayType(T.LongType())), T.StructField("device_id", T.ArrayType(T.StringType())),
 ])
 
 
@@ -202,48 +208,38 @@ def session_updates(readings: DataFrame, gap_min: int = 45, delay: str = "2 hour
     """Per-driver reading sessions (consecutive gap <= ``gap_min``, inclusive) kept as
     streaming state; every micro-batch emits the sessions it changed (update mode).
 
-    Open sessions live in state until the watermark on reading time passes their end plus
-    the gap; readings older than the watermark are late and ignored. Repeated copies of a
-    reading (same camera and instant) count once."""
+    The readings of open sessions live in state until the watermark on reading time passes
+    their session's end plus the gap, also when the driver sends nothing more; readings older
+    than the watermark are late and ignored. Repeated copies of a reading (same camera and
+    instant) count once."""
     gap_us = gap_min * 60 * 1_000_000
     src = readings.withWatermark("registrado_em", delay).select(
         "motorista_hash", "registrado_em", F.unix_micros("registrado_em").alias("t"), "device_id")
+    columns = [f.name for f in _SESSION_OUT.fields]
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            starts, ends, keys = state.get
-            sessions = [[s, e, set(k)] for s, e, k in zip(starts, ends, keys)]
-        else:
-            sessions = []
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame([], columns=columns)
+            return
         wm = state.getCurrentWatermarkMs() * 1000
-        changed = set()
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                t = int(row.t)
-                if wm > 0 and t < wm:
-                    continue
-                k = f"{row.device_id}|{t}"
-                hit = [i for i, (s, e, _) in enumerate(sessions) if s - gap_us <= t <= e + gap_us]
-                if hit:
-                    merged = [min([sessions[i][0] for i in hit] + [t]), max([sessions[i][1] for i in hit] + [t]),
-                              set().union(*[sessions[i][2] for i in hit]) | {k}]
-                    sessions = [x for i, x in enumerate(sessions) if i not in hit] + [merged]
-                else:
-                    sessions.append([t, t, {k}])
-                changed.add(min(x[0] for x in sessions if x[0] <= t <= x[1]))
-        sessions.sort(key=lambda x: x[0])
-        out = [(key[0], pd.Timestamp(s, unit="us"), pd.Timestamp(e, unit="us"), len(k))
-               for s, e, k in sessions if s in changed]
-        still_open = [x for x in sessions if wm <= 0 or x[1] + gap_us >= wm]
-        if still_open:
-            state.update(([x[0] for x in still_open], [x[1] for x in still_open],
-                          [sorted(x[2]) for x in still_open]))
-        else:
+        t, device = state.get if state.exists else ([], [])
+        known = pd.DataFrame({"t": pd.Series(t, dtype="int64"), "device_id": pd.Series(device, dtype=object), "new": False})
+        came = [pdf.loc[pdf.t >= wm, ["t", "device_id"]].assign(new=True) for pdf in batches]
+        rows = pd.concat([known, *came]).drop_duplicates(["t", "device_id"]).sort_values("t", kind="stable")
+        session = (rows.t.diff() > gap_us).cumsum()
+        found = rows.groupby(session).agg(start=("t", "min"), end=("t", "max"), n=("t", "size"), new=("new", "any"))
+        left = rows[session.map(found.end + gap_us >= wm).astype(bool)]
+        if len(left):
+            state.update((left.t.tolist(), left.device_id.tolist()))
+            state.setTimeoutTimestamp((int(left.t.max()) + gap_us) // 1000 + 1)
+        elif state.exists:
             state.remove()
-        yield pd.DataFrame(out, columns=[f.name for f in _SESSION_OUT.fields])
+        yield pd.DataFrame([(key[0], pd.Timestamp(s, unit="us"), pd.Timestamp(e, unit="us"), n)
+                            for s, e, n, new in found.itertuples(index=False) if new], columns=columns)
 
     return src.groupBy("motorista_hash").applyInPandasWithState(
-        step, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        step, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 
 def final_sessions(updates: DataFrame) -> DataFrame:
@@ -260,5 +256,3 @@ def final_sessions(updates: DataFrame) -> DataFrame:
     best = u.groupBy("motorista_hash", "_isl").agg(F.max(F.struct("epoch", "n_leituras", "inicio", "fim")).alias("_w"))
     return best.select("motorista_hash", F.col("_w.inicio").alias("inicio"), F.col("_w.fim").alias("fim"),
                        F.col("_w.n_leituras").alias("n_leituras"))
-
-
