@@ -251,3 +251,41 @@ SELECT MIN(mes) AS inicio, MAX(mes) AS fim, CAST(COUNT(*) AS INTEGER) AS meses,
        CAST(ROUND(PRODUCT(1 + valor / 100), 6) AS DECIMAL(12,6)) AS fator
 FROM m WHERE mes IS NOT NULL AND valor IS NOT NULL
 """
+
+
+ROI_SCENARIOS = ["conservador", "realista"]
+
+
+def company_roi(companies: DataFrame, parameters: DataFrame, accident_base: DataFrame) -> DataFrame:
+    """What each company saves in a year through accidents that monitoring avoids, by scenario.
+
+    A parameter is the company's latest value, else the latest default. Severity shares come from
+    accidents of heavy vehicles with a sleep cause, or from default shares while there are none. A
+    result that lacks a parameter is null."""
+    latest = parameters.where("valor IS NOT NULL").groupBy("empresa_cnpj_hash", "chave").agg(
+        F.max(F.struct("atualizado_em", "parametro_id", "valor"))["valor"].alias("valor"))
+    default = latest.where("empresa_cnpj_hash IS NULL").select("chave", F.col("valor").alias("_default"))
+    own = latest.where("empresa_cnpj_hash IS NOT NULL").withColumnRenamed("empresa_cnpj_hash", "cnpj_hash")
+    names = ["acidentes_ano_frota", "horas_parada_por_acidente", "eficacia_alerta",
+             *[f"fracao_sono_{s}" for s in ROI_SCENARIOS], "custo_acidente_fatal", "custo_acidente_feridos",
+             "custo_acidente_sem_vitimas", "fator_ipca", "proporcao_fatal_padrao", "proporcao_feridos_padrao",
+             "mortos_por_acidente_padrao"]
+    wanted = companies.select("cnpj_hash").distinct().select("cnpj_hash", F.explode(F.array(*map(F.lit, names))).alias("chave"))
+    p = wanted.join(default, "chave", "left").join(own, ["cnpj_hash", "chave"], "left").groupBy("cnpj_hash").pivot(
+        "chave", names).agg(F.first(F.coalesce("valor", "_default")))
+    seen = accident_base.where("sono AND pesado").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("gravidade") == "com_fatais").alias("fatal"),
+        F.count_if(F.col("gravidade") == "com_feridos").alias("injured"), F.sum("qtd_mortos").alias("deaths")).first()
+    if seen.n:
+        fatal, injured, deaths = (F.lit(x / seen.n) for x in (seen.fatal, seen.injured, seen.deaths or 0))
+    else:
+        fatal, injured, deaths = map(F.col, names[-3:])
+    cost = F.col("fator_ipca") * (fatal * F.col("custo_acidente_fatal") + injured * F.col("custo_acidente_feridos")
+                                  + (1 - fatal - injured) * F.col("custo_acidente_sem_vitimas"))
+    share = F.explode(F.array(*[F.struct(F.lit(s).alias("cenario"), F.col(f"fracao_sono_{s}").alias("share"))
+                                for s in ROI_SCENARIOS])).alias("s")
+    avoided = F.col("acidentes_ano_frota") * F.col("s.share") * F.col("eficacia_alerta")
+    return p.select("*", share).select(
+        "cnpj_hash", "s.cenario", avoided.alias("acidentes_evitados"), cost.alias("custo_medio"),
+        (avoided * cost).alias("economia_anual"), (avoided * F.col("horas_parada_por_acidente")).alias("horas_evitadas"),
+        (avoided * deaths).alias("mortes_evitadas"))

@@ -92,24 +92,31 @@ def daily_kpis(readings: DataFrame, alerts: DataFrame, timeline: DataFrame, shif
         "status", "duracao_minutos")
     facts = r.unionByName(a).unionByName(s)
     is_r, is_a, is_s = F.col("_f") == "r", F.col("_f") == "a", F.col("_f") == "s"
-    return facts.groupBy(*keys).agg(
-        _count_if(is_r).alias("leituras"),
-        F.coalesce(F.sum("score_fadiga"), F.lit(0)).cast("decimal(20,2)").alias("soma_score"),
+    # One row per key and driver, then per key: drivers are counted without repeating the facts.
+    per_driver = facts.groupBy(*keys, DRIVER).agg(
+        _count_if(is_r).alias("leituras"), F.sum("score_fadiga").alias("soma_score"),
         F.max("score_fadiga").alias("max_score"),
         _count_if(is_r & (F.col("estado") == "sonolento")).alias("sonolentos"),
         _count_if(is_r & (F.col("estado") == "fadiga")).alias("fadiga"),
-        F.coalesce(F.sum("perclos"), F.lit(0)).cast("decimal(20,4)").alias("soma_perclos"),
-        F.count("perclos").alias("n_perclos"),
-        F.countDistinct(F.when(is_r, F.col(DRIVER))).alias("motoristas"),
-        F.countDistinct(F.when(is_r & (F.col("score_fadiga") >= 90), F.col(DRIVER))).alias("motoristas_criticos"),
+        F.sum("perclos").alias("soma_perclos"), F.count("perclos").alias("n_perclos"),
         _count_if(is_a).alias("alertas"),
         _count_if(is_a & F.col("gravidade").isin(domain.SEVERE)).alias("alertas_graves"),
-        F.coalesce(F.sum("min_rec"), F.lit(0)).cast("decimal(20,2)").alias("soma_min_reconhecer"),
-        F.count("min_rec").alias("n_reconhecidos"),
+        F.sum("min_rec").alias("soma_min_reconhecer"), F.count("min_rec").alias("n_reconhecidos"),
         _count_if(is_s).alias("turnos"),
         _count_if(is_s & (F.col("status") == "concluido")).alias("turnos_concluidos"),
-        F.coalesce(F.sum("duracao_minutos"), F.lit(0)).cast("long").alias("soma_minutos"),
-    )
+        F.sum("duracao_minutos").alias("soma_minutos"))
+
+    def total(name: str, kind: str = "long") -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    known = F.col(DRIVER).isNotNull()
+    return per_driver.groupBy(*keys).agg(
+        total("leituras"), total("soma_score", "decimal(20,2)"), F.max("max_score").alias("max_score"),
+        total("sonolentos"), total("fadiga"), total("soma_perclos", "decimal(20,4)"), total("n_perclos"),
+        _count_if(known & (F.col("leituras") > 0)).alias("motoristas"),
+        _count_if(known & (F.col("max_score") >= 90)).alias("motoristas_criticos"),
+        total("alertas"), total("alertas_graves"), total("soma_min_reconhecer", "decimal(20,2)"),
+        total("n_reconhecidos"), total("turnos"), total("turnos_concluidos"), total("soma_minutos"))
 
 
 def alert_cube(alerts: DataFrame, timeline: DataFrame, centre_log: DataFrame, regions: DataFrame,
@@ -279,6 +286,33 @@ def period_rollup(kpis: DataFrame) -> DataFrame:
                     exact_mean(F.col("_sm"), F.col("_nr"), 2, 10).alias("min_reconhecer_medio"))
 
 
+def risk_map(readings: DataFrame, accident_table: DataFrame) -> DataFrame:
+    """Drowsy driving and accident history on a grid of 0.1 degree. Rows without a position are
+    left out; a cell has a row if it holds a reading or an accident."""
+    cell = ["celula_lat", "celula_lon"]
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
+            "*", F.floor(F.col("latitude") * 10).cast("int").alias(cell[0]),
+            F.floor(F.col("longitude") * 10).cast("int").alias(cell[1]))
+
+    # One row per cell and driver first, so that drivers are counted without a second pass over readings.
+    r = placed(readings).groupBy(*cell, DRIVER).agg(
+        F.count(F.lit(1)).alias("leituras"), F.count_if(F.col("estado") == "sonolento").alias("sonolentas"),
+        F.sum("score_fadiga").alias("_s"), F.count("score_fadiga").alias("_n")).groupBy(*cell).agg(
+        F.sum("leituras").alias("leituras"), F.sum("sonolentas").alias("sonolentas"), F.count(DRIVER).alias("motoristas"),
+        exact_mean(F.sum("_s"), F.sum("_n"), 2, 7).alias("score_medio"))
+    a = placed(accident_table).groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("acidentes"), F.count_if("sono").alias("acidentes_sono"), F.sum("qtd_mortos").alias("mortos"))
+
+    def whole(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return r.join(a, cell, "full").select(
+        *cell, *map(whole, ["leituras", "sonolentas", "motoristas"]), "score_medio",
+        *map(whole, ["acidentes", "acidentes_sono", "mortos"]))
+
+
 GOLD_KEYS = {
     "daily_kpis": ["dia", "empresa_cnpj_hash", "regiao_uf", "tipo_veiculo"],
     "alert_cube": ["empresa_cnpj_hash", "dia", "hora", "regiao_uf", "macro_regiao", "tipo_veiculo", "tipo_alerta",
@@ -306,25 +340,27 @@ def grain_check(tables: dict[str, DataFrame]) -> DataFrame:
 def refresh(builders: dict, target: str, spark) -> DataFrame:
     """Rebuild each gold table into a new version folder under ``target/<table>/``.
 
-    A version becomes current only after its key check passed and its write committed
-    (the committer's ``_SUCCESS`` marker); the current version is then published as the
-    session view ``<table>``. A failing table keeps its previous version and does not stop
-    the others; the report lists every table and the caller decides to raise."""
+    Each table is computed and written once, and its keys are checked on what was written. Only
+    then does the catalog's view ``<table>`` move to the new version, in one step, so readers
+    of any session see the old version or the new one, whole. A failing table keeps its previous
+    version and does not stop the others; the report lists every table, with the cause of a
+    failure in ``erro``, and the caller decides to raise."""
     run = _time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     rows = []
     for name, build in builders.items():
         started = _time.perf_counter()
+        n, error = None, None
         try:
-            df = build()
-            keychecks.assert_grain(df, GOLD_KEYS[name], name)
             where = f"{target.rstrip('/')}/{name}/v={run}"
-            df.write.mode("errorifexists").parquet(where)
-            published = spark.read.parquet(where)
-            published.createOrReplaceTempView(name)
-            rows.append((name, True, published.count(), _time.perf_counter() - started))
-        except Exception:  # a failing table is reported, the others still refresh
-            rows.append((name, False, None, _time.perf_counter() - started))
-    return spark.createDataFrame(rows, "tabela string, ok boolean, linhas long, segundos double")
+            build().write.mode("errorifexists").parquet(where)
+            written = spark.read.parquet(where)
+            keychecks.assert_grain(written, GOLD_KEYS[name], name)
+            n = written.count()
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{where}`")
+        except Exception as e:  # a failing table is reported, the others still refresh
+            n, error = None, f"{type(e).__name__}: {e}"
+        rows.append((name, error is None, n, _time.perf_counter() - started, error))
+    return spark.createDataFrame(rows, "tabela string, ok boolean, linhas long, segundos double, erro string")
 
 
 class RefreshFailed(RuntimeError):
@@ -337,8 +373,8 @@ class RefreshFailed(RuntimeError):
 
 def raise_on_failure(report: DataFrame) -> DataFrame:
     """The report itself when every table refreshed; otherwise raise, naming the failed
-    tables (one row per table, so collecting the failures is small)."""
-    failed = [r["tabela"] for r in report.filter(~F.col("ok")).collect()]
+    tables and why (one row per table, so collecting the failures is small)."""
+    failed = sorted((r["tabela"], r["erro"]) for r in report.filter(~F.col("ok")).collect())
     if failed:
-        raise RefreshFailed("gold tables not refreshed: " + ", ".join(sorted(failed)), report)
+        raise RefreshFailed("gold tables not refreshed: " + "; ".join(f"{t} ({e})" for t, e in failed), report)
     return report

@@ -268,23 +268,56 @@ def work_streak(shift_table: DataFrame, cap: int = 5) -> DataFrame:
     return d.select(DRIVER, "dia", F.least(F.row_number().over(w2), F.lit(cap)).cast("int").alias("sequencia"))
 
 
-def hours_since_break(assigned_readings: DataFrame, break_min: int = 30) -> DataFrame:
-    """Hours since the start of the current driving segment, per reading.
-
-    A gap of at least ``break_min`` between consecutive readings of a shift starts a
-    new segment. Uses the bucketed running maximum, so long shifts do not pile into one
-    task."""
+def driving_segments(assigned_readings: DataFrame, break_min: int = 30) -> DataFrame:
+    """Readings of shifts with ``_seg``, the start of their driving segment: a gap of at least
+    ``break_min`` between consecutive readings of a shift starts a new one. Uses the bucketed
+    running maximum, so long shifts do not pile into one task."""
     r = assigned_readings.filter(F.col("iniciado_em").isNotNull())
     series = [DRIVER, "iniciado_em"]
     order = ["registrado_em", "device_id"]
     bucket = F.to_date("registrado_em")
     r = running_max(r, series, bucket, order, F.col("registrado_em"), "_prev", include_current=False)
     new = F.col("_prev").isNull() | (F.col("registrado_em") >= F.col("_prev") + _minutes(break_min))
-    r = running_max(r, series, bucket, order, F.when(new, F.col("registrado_em")), "_seg", include_current=True)
+    return running_max(r, series, bucket, order, F.when(new, F.col("registrado_em")), "_seg", include_current=True)
+
+
+def hours_since_break(assigned_readings: DataFrame, break_min: int = 30) -> DataFrame:
+    """Hours since the start of the current driving segment, per reading."""
+    r = driving_segments(assigned_readings, break_min)
     hours = F.round(time.hours_between(F.col("registrado_em"), F.col("_seg")), 2).cast("decimal(6,2)")
     return r.select("device_id", "registrado_em", DRIVER, hours.alias("horas_desde_pausa"))
 
 
+def _rounded(micros: Column, unit: int, kind: str) -> Column:
+    """Microseconds, not negative, in units of ``unit`` microseconds with two decimals, half up."""
+    step = unit // 100
+    up = micros + step // 2
+    return (((up - F.pmod(up, F.lit(step))) / step).cast("decimal(18,0)") / F.lit(100)).cast(kind)
+
+
+def rest_compliance(shift_table: DataFrame, assigned_readings: DataFrame, limit_h: float = 5.5,
+                    break_min: int = 30) -> DataFrame:
+    """Each shift against the limit of continuous driving: its longest segment, how many segments
+    exceed ``limit_h`` and by how many minutes in all, and the rest since the driver's earlier
+    shifts ended (null for a first shift). Shifts without readings have driven 0 hours."""
+    hour = 3_600_000_000
+    limit = int(limit_h * hour)
+    segments = driving_segments(assigned_readings, break_min).groupBy(*SHIFT_KEY, "_seg").agg(
+        (F.unix_micros(F.max("registrado_em")) - F.unix_micros("_seg")).alias("_us"))
+    over = F.greatest(F.col("_us") - limit, F.lit(0))
+    driven = segments.groupBy(*SHIFT_KEY).agg(
+        F.max("_us").alias("_longest"), F.count_if(over > 0).alias("_n"), F.sum(over).alias("_over"))
+    s = running_max(shift_table.select(*SHIFT_KEY, "finalizado_em"), [DRIVER], F.to_date("iniciado_em"), ["iniciado_em"],
+                    F.col("finalizado_em"), "_ended", include_current=False)
+    rest = F.unix_micros("iniciado_em") - F.unix_micros("_ended")
+    none = F.lit(0).cast("long")
+    return s.join(driven, SHIFT_KEY, "left").select(
+        *SHIFT_KEY, _rounded(F.coalesce("_longest", none), hour, "decimal(8,2)").alias("maior_direcao_h"),
+        F.coalesce("_n", none).alias("excessos"),
+        _rounded(F.coalesce("_over", none), hour // 60, "decimal(10,2)").alias("excesso_min"),
+        F.when(rest.isNotNull(), _rounded(F.greatest(rest, none), hour, "decimal(10,2)")).alias("descanso_antes_h"))
+
+
 def absorb_late(early_sessioned: DataFrame, late_units: DataFrame, gap_min: int = 45, keep=lambda df: df) -> DataFrame:
     """Sessioned units after adding late batches: only drivers named by the late batches are
     recomputed (from their earlier units plus the late ones); other drivers keep theirs.

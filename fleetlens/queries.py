@@ -154,6 +154,12 @@ def hours_since_break(spark: SparkSession, path: str, pausa_min: int = 30) -> Da
     return shifts.hours_since_break(Fleet.of(spark, path).readings_in_shifts, pausa_min)
 
 
+def driving_rest_compliance(spark: SparkSession, path: str, limite_h: float = 5.5, pausa_min: int = 30) -> DataFrame:
+    """Continuous driving of each shift against the legal limit, and the rest before it."""
+    f = Fleet.of(spark, path)
+    return shifts.rest_compliance(f.shifts, f.readings_in_shifts, limite_h, pausa_min)
+
+
 # gold --------------------------------------------------------------------------------------
 
 
@@ -373,6 +379,17 @@ def accident_cost_by_severity(spark: SparkSession, path: str) -> DataFrame:
     return costs.accident_cost(acc.sleep_profile(_prf_base(spark, path)), float(factor))
 
 
+def company_roi(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly savings of each company through avoided accidents, in two scenarios."""
+    t = Tables(spark, path)
+    return costs.company_roi(t.fleet_companies, t.roi_parameters, _prf_base(spark, path))
+
+
+def fatigue_risk_map(spark: SparkSession, path: str) -> DataFrame:
+    """Grid cells where drowsy driving meets the road-accident history."""
+    return gold.risk_map(Fleet.of(spark, path).readings, _accident_table(spark, path))
+
+
 # audits, maintenance and centre policy -----------------------------------------------------
 
 def coverage_audit(spark: SparkSession, path: str) -> DataFrame:
@@ -576,4 +593,4 @@ def refresh_fleet_gold(spark: SparkSession, path: str, as_of=None, target: str |
     if target is None:
         target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fleet_gold"
     report = gold.refresh(_gold_builders(spark, path, as_of), target, spark)
-    return gold.raise_on_failure(report)
+    return gold.raise_on_failure(report).drop("erro")

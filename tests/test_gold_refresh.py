@@ -36,6 +36,8 @@ def test_failed_table_keeps_previous_version_and_run_raises_at_end(spark):
     assert "prf_hotspots" in str(err.value) and err.value.report.count() == 2
     assert [tuple(r) for r in spark.table("prf_sleep_profile").collect()] == [(2024, "todos", 3)]
     assert spark.table("prf_hotspots").count() == 1
+    assert spark.newSession().table("prf_hotspots").count() == 1  # other sessions read the same version
+    assert "made-up failure" in str(err.value)
 
     third = dict(first, prf_hotspots=lambda: spark.createDataFrame(
         [("RJ", "Y", 2, True, 5), ("RJ", "Y", 3, True, 6)], "uf string, municipio string, mes int, pesado boolean, n int"))
