@@ -2,8 +2,8 @@
 
 A worklist starts with the text as it stands. Each layer taken from it is scanned for secrets and
 then unwrapped in every way that applies; what comes out goes on the worklist unless the same
-text has been there before. So nested layers are followed until nothing new appears, and a
-layer that decodes to itself ends the search. Every character of a layer knows which stretch of
+text from the same place has been there before. So nested layers are followed until nothing new
+appears, a layer that decodes to itself ends the search, and a secret that is repeated is found at each place. Every character of a layer knows which stretch of
 the original text it comes from, so a secret is always reported by its place in the original.
 """
 
@@ -138,7 +138,7 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
     """Secrets of the text itself, and those of all its layers, as (start, kind number, end) in
     code points of the original, sorted."""
     base = find(text)
-    found, seen, todo = set(base), {text}, [Layer(text)]
+    found, seen, todo = set(base), {(text, 0, len(text))}, [Layer(text)]
     while todo:
         layer = todo.pop()
         if layer.text is not text:
@@ -149,8 +149,8 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
         if "\\" in layer.text:
             inner.append(layer.replaced(ESCAPES, _escapes))
         for new in inner:
-            if new is not None and new.text not in seen:
-                seen.add(new.text)
+            if new is not None and new.text and (place := (new.text, new.starts[0], new.ends[-1])) not in seen:
+                seen.add(place)
                 todo.append(new)
     return base, sorted(found)
 

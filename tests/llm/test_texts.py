@@ -156,6 +156,19 @@ def test_secrets_in_all_layers():
     assert secrets.scan("AKIA" + "B" * 11)[0] == [] and secrets.scan("f" * 32)[0] == [(0, 2, 32)]
 
 
+def test_repeated_encoded_secret_is_found_at_each_place():
+    line = base64.b64encode(b"token=abcdefgh12").decode()  # made up for the test
+    _, every = secrets.scan(f"{line}\nand again\n{line}")
+    second = len(line) + 11
+    assert [(a, kind) for a, kind, _ in every] == [(0, 0), (second, 0)]
+
+
+def test_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
+    packed = base64.b64encode(gzip.compress(b"some text")).decode()
+    monkeypatch.setattr(secrets, "_inflated", lambda data: packed)
+    assert secrets.scan(f"{packed} {packed}") == ([], [])
+
+
 def test_secrets_rows(spark):
     made = spark.createDataFrame([(1, 'x password: "abcdefgh1"'), (2, None), (None, "")], "doc_id long, text string")
     rows = {r.doc_id: r for r in secrets.secrets(made).collect()}
