@@ -10,11 +10,10 @@ the original text it comes from, so a secret is always reported by its place in
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,6 +28,10 @@ KINDS = (
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+WRAPPED = 60  # columns from which a line is taken for wrapped base64 even if the next one is the last
+TEXT = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]{14,}")  # no secret is shorter, encoded or not
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 MOST_INFLATED = 1 << 26  # bytes that one compressed stretch may grow to; a larger one isn't text to scan
 
@@ -71,21 +74,50 @@ class Layer:
         return Layer("".join(texts) + self.text[at:], starts + list(self.starts[at:]), ends + list(self.ends[at:]))
 
     def unpacked(self) -> Iterator[Layer]:
-        """A layer for each stretch of base64 that holds text, compressed or not."""
-        for m in BASE64.finditer(self.text):
-            data = _from_base64(m[0])
-            if data is None:
-                continue
-            first, last = m.start(), m.end()
-            if (text := _text(data)) is not None:
-                starts, ends, at = [], [], 0
-                for c in text:
-                    starts.append(self.starts[first + at * 4 // 3])
-                    at += len(c.encode())
-                    ends.append(self.ends[min(first + -(-at * 4 // 3), last) - 1])
-                yield Layer(text, starts, ends)
-            elif (text := _inflated(data)) is not None:
-                yield Layer(text, [self.starts[first]] * len(text), [self.ends[last - 1]] * len(text))
+        """A layer for each text in base64, compressed or not.
+
+        Four characters hold three bytes, so decoding from each of the first four characters covers
+        every place where base64 may begin, such as after a '/' that belongs to a path. There the
+        bytes around a text are no part of it: '/', '-' and '_' never decode to a letter or digit."""
+        for run, places, last in _base64_runs(self.text):
+            for skipped in range(4):
+                data, at = _from_base64(run[skipped:]), places[skipped:]
+                byte = done = 0
+                whole = data.decode(errors="surrogateescape")
+                for m in TEXT.finditer(whole):
+                    byte += len(whole[done:m.start()].encode(errors="surrogateescape"))
+                    starts, ends, done = [], [], m.end()
+                    for c in m[0]:
+                        starts.append(self.starts[at[byte * 4 // 3]])
+                        byte += len(c.encode())
+                        ends.append(self.ends[at[min(-(-byte * 4 // 3), len(at)) - 1]])
+                    yield Layer(m[0], starts, ends)
+                for first, end, text in _inflated(data):
+                    start = self.starts[at[first * 4 // 3]]
+                    end = self.ends[last - 1 if end == len(data) else at[-(-end * 4 // 3) - 1]]
+                    yield Layer(text, [start] * len(text), [end] * len(text))
+
+
+def _base64_runs(text: str) -> Iterator[tuple[str, Sequence[int], int]]:
+    """Each run of base64 without its padding, where its characters stand, and where it ends.
+
+    Lines of equal length, and a shorter last one, are one run, as base64 is often wrapped. A line that
+    begins with a secret of its own begins a new run, and so do short lines after a single one."""
+    end = 0
+    while m := BASE64.search(text, end):
+        end, width = m.end(), len(m[0])
+        lines, places = [m[0]], [*range(m.start(), end)]
+        while lines[-1][-1] != "=" and len(lines[-1]) == width and (n := NEXT_LINE.match(text, end)) and (
+                len(n[1]) == width or len(n[1]) < width and (len(lines) > 1 or width >= WRAPPED)) and not _begins_secret(n[1]):
+            lines.append(n[1])
+            places += range(n.start(1), n.end(1))
+            end = n.end()
+        run = "".join(lines).rstrip("=")
+        yield run, places[:len(run)], end
+
+
+def _begins_secret(line: str) -> bool:
+    return any(start == 0 for start, _, _ in find(_from_base64(line.rstrip("=")).decode("latin-1")))
 
 
 def _text(data: bytes) -> str | None:
@@ -96,24 +128,27 @@ def _text(data: bytes) -> str | None:
     return None if CONTROL.search(text) else text
 
 
-def _from_base64(run: str) -> bytes | None:
-    run = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    try:
-        return base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 if len(run) % 4 != 1 else 0))
-    except binascii.Error:
-        return None
+def _from_base64(run: str) -> bytes:
+    """The bytes of base64 without padding; a single last character holds none."""
+    run = run[:len(run) - (len(run) % 4 == 1)].translate({ord("-"): "+", ord("_"): "/"})
+    return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
-def _inflated(data: bytes) -> str | None:
-    """The text in gzip or zlib data."""
-    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] != 0x78 or (data[0] << 8 | data[1]) % 31):
-        return None
-    try:
+def _inflated(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """(start, end, text) of the texts in each gzip or zlib stream in ``data``."""
+    end = 0
+    for m in COMPRESSED.finditer(data):
+        if m.start() < end:
+            continue
         stream = zlib.decompressobj(wbits=47)
-        text = stream.decompress(data, MOST_INFLATED)
-    except zlib.error:
-        return None
-    return None if stream.unconsumed_tail else _text(text)
+        try:
+            inflated = stream.decompress(memoryview(data)[m.start():], MOST_INFLATED)
+        except zlib.error:
+            continue
+        if not stream.unconsumed_tail:
+            end = len(data) - len(stream.unused_data)
+            for found in TEXT.finditer(inflated.decode(errors="surrogateescape")):
+                yield m.start(), end, found[0]
 
 
 def _percent(run: str) -> list[tuple[str, int]]:

@@ -163,9 +163,36 @@ def test_repeated_encoded_secret_is_found_at_each_place():
     assert [(a, kind) for a, kind, _ in every] == [(0, 0), (second, 0)]
 
 
+@pytest.mark.parametrize("before", ["https://host.example/cb/", "https://host.example/a-b_c/", "x/", "xy/", "xyz/"])
+@pytest.mark.parametrize("after", ["", "/next/page-one", "?a=b"])
+def test_secret_in_a_part_of_a_path(before, after):
+    for plain in (b"token=abcdefgh1", b"token=abcdefgh12", b"token=abcdefgh123"):  # made up for the test
+        part = base64.urlsafe_b64encode(plain).decode().rstrip("=")
+        assert secrets.scan(before + part + after)[1] == [(len(before), 0, len(before) + len(part))]
+
+
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n  "])
+def test_secret_in_wrapped_base64(width, line_end):
+    r = random.Random(4)
+    noise = " ".join(f"{r.getrandbits(60):x}" for _ in range(40))
+    plain = f"{noise[:width * 3 // 4 - 9]} token=abcdefgh12 {noise}"  # made up for the test; the line ends inside the secret
+    for data in (plain.encode(), gzip.compress(f"{noise} {plain}".encode())):
+        b64 = base64.b64encode(data).decode()
+        wrapped = line_end.join(b64[i:i + width] for i in range(0, len(b64), width))
+        (start, kind, end), = secrets.scan(f"see: {wrapped} end")[1]
+        assert kind == 0 and 5 <= start < 5 + width < end <= 5 + len(wrapped)
+
+
+def test_lines_with_a_secret_each_are_not_joined():
+    lines = [base64.b64encode(f"token=abcdefgh{i}".encode()).decode() for i in range(3)]  # made up for the test
+    every = secrets.scan("\n".join(lines) + "\nThe end")[1]
+    assert every == [(21 * i, 0, 21 * i + 20) for i in range(3)]
+
+
 def test_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     packed = base64.b64encode(gzip.compress(b"some text")).decode()
-    monkeypatch.setattr(secrets, "_inflated", lambda data: packed)
+    monkeypatch.setattr(secrets, "_inflated", lambda data: [(0, len(data), packed)])
     assert secrets.scan(f"{packed} {packed}") == ([], [])
 
 
