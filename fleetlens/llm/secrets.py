@@ -33,7 +33,7 @@ WRAPPED = 60  # columns from which a line is taken for wrapped base64 even if th
 TEXT = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]{14,}")  # no secret is shorter, encoded or not
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
-MOST_INFLATED = 1 << 26  # bytes that one compressed stretch may grow to; a larger one isn't text to scan
+PIECE, OVERLAP = 1 << 26, 1 << 23  # bytes of inflated data that are scanned at a time, and that two pieces share
 
 
 def find(text: str) -> list[tuple[int, int, int]]:
@@ -73,6 +73,13 @@ class Layer:
             return None
         return Layer("".join(texts) + self.text[at:], starts + list(self.starts[at:]), ends + list(self.ends[at:]))
 
+    def inner(self) -> Iterator[Layer]:
+        """What this layer holds, unwrapped in each way that applies, one at a time as each may be large."""
+        yield from self.unpacked()
+        for sign, pattern, decode in (("%", PERCENT, _percent), ("\\", ESCAPES, _escapes)):
+            if sign in self.text and (new := self.replaced(pattern, decode)):
+                yield new
+
     def unpacked(self) -> Iterator[Layer]:
         """A layer for each text in base64, compressed or not.
 
@@ -140,15 +147,30 @@ def _inflated(data: bytes) -> Iterator[tuple[int, int, str]]:
     for m in COMPRESSED.finditer(data):
         if m.start() < end:
             continue
-        stream = zlib.decompressobj(wbits=47)
-        try:
-            inflated = stream.decompress(memoryview(data)[m.start():], MOST_INFLATED)
-        except zlib.error:
+        packed = memoryview(data)[m.start():]
+        size, unused = 0, b""
+        for piece, unused in _pieces(packed):  # to find the end, which all its texts share
+            size += len(piece)
+        if not size:
             continue
-        if not stream.unconsumed_tail:
-            end = len(data) - len(stream.unused_data)
-            for found in TEXT.finditer(inflated.decode(errors="surrogateescape")):
+        end = len(data) - len(unused)
+        before = b""
+        for piece, _ in [(piece, unused)] if size == len(piece) else _pieces(packed):
+            for found in TEXT.finditer((before + piece).decode(errors="surrogateescape")):
                 yield m.start(), end, found[0]
+            before = piece[-OVERLAP:]
+
+
+def _pieces(packed: memoryview) -> Iterator[tuple[bytes, bytes]]:
+    """What a gzip or zlib stream inflates to, up to its end or first error, in pieces of bounded size,
+    each with the data known to follow the stream."""
+    stream = zlib.decompressobj(wbits=47)
+    try:
+        while piece := stream.decompress(packed, PIECE):
+            yield piece, stream.unused_data
+            packed = stream.unconsumed_tail
+    except zlib.error:
+        return
 
 
 def _percent(run: str) -> list[tuple[str, int]]:
@@ -173,20 +195,18 @@ def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
     """Secrets of the text itself, and those of all its layers, as (start, kind number, end) in
     code points of the original, sorted."""
     base = find(text)
-    found, seen, todo = set(base), {(text, 0, len(text))}, [Layer(text)]
+    found, seen, todo = set(base), set(), [iter([Layer(text)])]
     while todo:
-        layer = todo.pop()
-        if layer.text is not text:
-            found |= {(layer.starts[a], kind, layer.ends[b - 1]) for a, kind, b in find(layer.text)}
-        inner = [*layer.unpacked()]
-        if "%" in layer.text:
-            inner.append(layer.replaced(PERCENT, _percent))
-        if "\\" in layer.text:
-            inner.append(layer.replaced(ESCAPES, _escapes))
-        for new in inner:
-            if new is not None and new.text and (place := (new.text, new.starts[0], new.ends[-1])) not in seen:
-                seen.add(place)
-                todo.append(new)
+        if (layer := next(todo[-1], None)) is None:
+            todo.pop()
+            continue
+        digest = hashlib.sha256(layer.text.encode(errors="surrogatepass")).digest()
+        place = (digest, *layer.starts[:1], *layer.ends[-1:])
+        if place not in seen:
+            seen.add(place)
+            if layer.text is not text:
+                found |= {(layer.starts[a], kind, layer.ends[b - 1]) for a, kind, b in find(layer.text)}
+            todo.append(layer.inner())
     return base, sorted(found)
 
 

@@ -190,6 +190,15 @@ def test_lines_with_a_secret_each_are_not_joined():
     assert every == [(21 * i, 0, 21 * i + 20) for i in range(3)]
 
 
+def test_large_compressed_stretches_are_scanned_in_pieces(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    for at in (5, 990, 2500, 9000):
+        plain = f"{'word ' * (at // 5)}token=abcdefgh12 {'more ' * 2000}"  # made up for the test
+        packed = base64.b64encode(gzip.compress(plain.encode())).decode()
+        assert secrets.scan(f"{packed} end")[1] == [(0, 0, len(packed))]
+
+
 def test_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     packed = base64.b64encode(gzip.compress(b"some text")).decode()
     monkeypatch.setattr(secrets, "_inflated", lambda data: [(0, len(data), packed)])
