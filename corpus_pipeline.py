@@ -1,7 +1,8 @@
 """Documents to training tokens: five stages, each of which works on what the one before it kept.
 
 Every stage takes (spark, docs, path) and returns a DataFrame; ``run`` writes each result to the shared
-folder and reads it again for the next. All but the last keep the columns of ``docs``.
+folder and reads it again for the next. All but the last keep the columns of ``docs``. Files are read back
+in any order, so the source mix adds each document's place in training, and the tokens keep it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from fleetlens.llm import bpe, language, lines, mixing, simhash
 from fleetlens.llm.queries import BYTE_BPE, PIECES, held_out, tokenizer_file
 from fleetlens.llm.store import saved
 
+POSITION = "training_position"  # from 0 to 1
+
 
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drops documents in which no language can be told: those without a text or a letter."""
@@ -32,12 +35,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) ->
 
 def in_training_order(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Takes each source by its weight, and puts documents in the order of the curriculum."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, position=POSITION)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """The token ids of each document."""
-    return bpe.encode(docs, tokenizer_file(BYTE_BPE)).select("doc_id", "source", "ids")
+    """The token ids of each document, in training order: by training_position, then doc_id."""
+    ordered = mixing.in_order(docs.select("doc_id", "source", "text", POSITION), POSITION, "doc_id")
+    return bpe.encode(ordered, tokenizer_file(BYTE_BPE)).select("doc_id", "source", POSITION, "ids")
 
 
 STAGES = [

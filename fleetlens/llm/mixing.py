@@ -96,11 +96,19 @@ def plan(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3) -> DataFr
                     (F.col("_copies") * F.col("size")).alias("taken"), positions.alias("positions"))
 
 
-def mixed(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3) -> DataFrame:
+def mixed(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = 3, position: str | None = None) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``; a document taken
-    several times is there as many times. Rows that share a doc_id (or lack one) are taken alike."""
+    several times is there as many times. Rows that share a doc_id (or lack one) are taken alike.
+
+    Tables that are written and read again come back in any order. ``position`` names a column to add
+    with each copy's training time, by which ``in_order`` restores it."""
     times = plan(docs, curriculum, max_repeats).groupBy(F.col("doc_id").alias("_id")).agg(
         F.min("positions").alias("_positions")).where(F.size("_positions") > 0)
     packed = docs.select(F.col("doc_id").alias("_key"), F.struct("*").alias("doc"))  # names in docs can't clash
     taken = packed.join(times, F.col("_key").eqNullSafe(F.col("_id"))).select("doc", F.explode("_positions").alias("_position"))
-    return taken.repartitionByRange("_position").sortWithinPartitions("_position", "doc.doc_id").select("doc.*")
+    return in_order(taken, "_position", "doc.doc_id").select("doc.*", *([F.col("_position").alias(position)] if position else []))
+
+
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` sorted by ``columns`` over all partitions."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from fleetlens.llm import bpe, language, lines, mixing, passages, secrets, simhash
 from fleetlens.llm.vocabulary import read_tokenizer
 
@@ -95,6 +96,19 @@ def test_mix_keeps_columns_and_order(docs):
     assert all(counts.get(i, 0) == n * (2 if i == 5 else 1) for i, n in plan.items())
 
 
+def test_tokens_keep_the_training_order_over_files(spark, docs, tmp_path):
+    mix = corpus_pipeline.in_training_order(spark, docs.dropDuplicates(["doc_id"]), "")
+    assert mix.columns == [*docs.columns, "training_position"]
+    expected = [(r.training_position, r.doc_id) for r in mix.collect()]
+    assert expected == sorted(expected) and len({p for p, _ in expected}) > 9
+    mix.repartition(5).write.parquet(f"{tmp_path}/mix")
+    tokens = corpus_pipeline.as_tokens(spark, spark.read.parquet(f"{tmp_path}/mix"), "")
+    assert [(r.training_position, r.doc_id) for r in tokens.collect()] == expected
+    tokens.write.parquet(f"{tmp_path}/tokens")
+    again = spark.read.parquet(f"{tmp_path}/tokens").orderBy("training_position", "doc_id")
+    assert [(r.training_position, r.doc_id) for r in again.collect()] == expected
+
+
 def test_fingerprints_and_groups(docs, texts):
     def expected(text):
         words = (text or "").encode().lower().split()
