@@ -1,13 +1,13 @@
-"""Passages that documents share, found by content-defined chunks.
+"""Passages that documents share, found by seeds: some of the runs of words that a text holds.
 
-A gear rolling hash runs over a text's bytes, and the text is cut where no position around has a
-smaller hash. Such a cut depends on the few bytes around it alone, so a passage is cut in the same
-places wherever it stands, and text inserted before it shifts nothing. (Where a text repeats a few
-bytes over and over, it is cut at each repeat.)
+A seed is a little over half as long as the shortest passage to find. Each run of that many words has a
+rolling hash of the bytes at its end, and the smallest hash of each few neighbours makes a seed. Which one
+it is depends on the words of that passage alone, so two texts that share a long enough passage always have
+a seed in common there, and common seeds in one passage overlap or touch.
 
-A chunk reaches over ``SPAN`` cuts, and one begins at every cut. Chunks are deduplicated by digest: the
-document with the smallest doc_id keeps a chunk, in all others it is repeated. Repeated chunks that
-overlap or touch form a passage, which is reported if it is long enough.
+Seeds are compared by digest: the document with the smallest doc_id keeps a seed, in all others it is
+repeated. Repeated seeds that overlap or touch form a passage. At either end it goes on as far as the words
+around the kept seed do, which are fetched for the outermost seeds only.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from .store import saved
 
-AROUND = 20  # bytes on either side of a cut without a smaller hash; the mean distance is twice that
-SPAN = 3
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
+SOLID = np.array([not bytes([b]).isspace() for b in range(256)])
 
 
 def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,41 +35,85 @@ def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - made)], values[width - made:])
 
 
-def cuts(data: bytes) -> np.ndarray:
-    """Where a text is cut, its start and end included."""
-    if len(data) <= 2 * AROUND:
-        return np.unique([0, len(data)])
+def seed_words(least: int) -> int:
+    """Words in a seed, if passages of ``least`` words are to be found."""
+    return least // 2 + 1
+
+
+def words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where words (runs without ASCII white space) start and end."""
+    solid = np.concatenate([[False], SOLID[np.frombuffer(data, np.uint8)], [False]])
+    edges = np.nonzero(solid[1:] != solid[:-1])[0]
+    return edges[::2], edges[1::2]
+
+
+def seeds(data: bytes, least: int) -> tuple[list[int], list[int]]:
+    """The number of the first word of each seed, and its digest."""
+    starts, ends = words(data)
+    if len(starts) < least:
+        return [], []
+    n, covered = seed_words(least), 1
     h = GEAR[np.frombuffer(data, np.uint8)]
-    for shift in (1, 2, 4, 8):  # each step doubles the bytes that a hash covers, to 16 in the end
-        h[shift:] += h[:-shift] << np.uint32(shift)
-    low = _running_minimum(h, AROUND)
-    inner = h[AROUND:-AROUND]
-    at = np.nonzero((inner <= low[:len(inner)]) & (inner <= low[AROUND + 1:AROUND + 1 + len(inner)]))[0] + AROUND
-    return np.concatenate([[0], at[at > 0], [len(data)]])
+    while covered < min(16, n):  # bytes that a hash covers; n words have 2n - 1 or more
+        h[covered:] += h[:-covered] << np.uint32(covered)
+        covered *= 2
+    last = ends[n - 1:]
+    ordered = h[last - 1].astype(np.uint64) << np.uint64(32) | np.arange(len(last), dtype=np.uint64)
+    first = np.unique(_running_minimum(ordered, least - n + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return first.tolist(), [_digest(data[a:b]) for a, b in zip(starts[first].tolist(), last[first].tolist(), strict=True)]
+
+
+def _digest(data: bytes) -> int:
+    return xxhash.xxh64_intdigest(data) - (1 << 63)
+
 
+def _around(text: str, first: list[int], digests: list[int], least: int) -> list[tuple[int, bytes, bytes]]:
+    """(digest, before, after): the words around seeds, as many as can lie between a passage's end
+    and its outermost seed."""
+    data, n = text.encode("utf-8", "replace"), seed_words(least)
+    starts, ends = words(data)
+    found = []
+    for i, digest in zip(first, digests, strict=True):
+        if i + n <= len(starts) and _digest(data[starts[i]:ends[i + n - 1]]) == digest:  # else of another row with this doc_id
+            found.append((digest, data[starts[max(0, i - least + n)]:starts[i]],
+                          data[ends[i + n - 1]:ends[min(len(ends), i + least) - 1]]))
+    return found
 
-def digests(data: bytes) -> list[int]:
-    """A digest for each chunk: of the bytes from one cut to the ``SPAN``-th after it."""
-    at = cuts(data).tolist()
-    return [xxhash.xxh64_intdigest(data[a:b]) - (1 << 63) for a, b in zip(at, at[min(SPAN, len(at) - 1):], strict=False)]
 
+def _alike(a: bytes, b: bytes) -> int:
+    """How many bytes two texts have in common at their start."""
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
-def _passages(text: str, repeated: list[int], keepers: list[int], least: int) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, keeper) in code points, of each run of repeated chunks."""
-    data = text.encode("utf-8", "replace")
-    at = cuts(data)
+
+def _passages(text: str, repeated: list[tuple[int, int, int]], around: dict[int, tuple[bytes, bytes]],
+              least: int) -> list[tuple[int, int, int, int]]:
+    """(start, end, words, keeper) in code points, of each run of repeated seeds (first word, digest, keeper)."""
+    data, n = text.encode("utf-8", "replace"), seed_words(least)
+    starts, ends = words(data)
     runs: list[list[int]] = []
-    for i, keeper in sorted(zip(repeated, keepers, strict=True)):
-        a, b = int(at[i]), int(at[min(i + SPAN, len(at) - 1)])
-        if runs and a <= runs[-1][1]:
-            runs[-1][1] = b
+    for i, digest, keeper in sorted(repeated):
+        if i + n > len(starts) or _digest(data[starts[i]:ends[i + n - 1]]) != digest:
+            continue  # of another row with this doc_id
+        if runs and i <= runs[-1][1] + n:
+            runs[-1][1], runs[-1][3] = i, digest
         else:
-            runs.append([a, b, keeper])
-    found = []
-    for a, b, keeper in runs:
-        if (words := len(data[a:b].split())) >= least:
-            start = len(data[:a].decode("utf-8", "ignore"))
-            found.append((start, start + len(data[a:b].decode("utf-8", "ignore")), words, keeper))
+            runs.append([i, i, digest, digest, keeper])
+    joined: list[list[int]] = []
+    for first, last, left, right, keeper in runs:
+        before, after = around.get(left, (b"", b""))[0], around.get(right, (b"", b""))[1]
+        start, end = int(starts[first]), int(ends[last + n - 1])
+        a = int(np.searchsorted(starts, start - _alike(before[::-1], data[max(0, start - len(before)):start][::-1])))
+        b = int(np.searchsorted(ends, end + _alike(after, data[end:end + len(after)]), "right"))
+        if joined and a < joined[-1][1]:
+            joined[-1][1] = max(b, joined[-1][1])
+        else:
+            joined.append([a, b, keeper])
+    found, at, done = [], 0, 0
+    for a, b, keeper in joined:
+        if b - a >= least:
+            start = at + len(data[done:starts[a]].decode())
+            at, done = start + len(data[starts[a]:ends[b - 1]].decode()), ends[b - 1]
+            found.append((start, at, b - a, keeper))
     return found
 
 
@@ -78,32 +121,53 @@ def shared_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """One row per document that repeats a passage of a document with a smaller doc_id: doc_id,
     passages (array of start, end, words, kept_doc_id; in code points) and text without them.
 
-    Passages are reported from cut to cut, so they may lack some words at either end: with the default
-    ``min_words``, every repeated passage of over 50 words is found, and none under 30. Repeats within
+    Every repeated passage of at least ``min_words`` whole words is found, up to its first and last
+    word, and none that is shorter. Repeated stretches of over half as many words that overlap or touch count
+    as one passage, also if they come from several documents. Repeats within
     one document don't count. Null and empty texts and rows without doc_id repeat nothing, and are
     repeated by nothing."""
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([digests(t.encode("utf-8", "replace")) for t in texts], dtype=object)
+            yield pd.DataFrame([seeds(t.encode("utf-8", "replace"), min_words) for t in texts], columns=["i", "digest"])
 
     some = docs.where("doc_id IS NOT NULL AND text <> ''")
-    chunks = saved(some.select("doc_id", F.posexplode(F.pandas_udf(of, "array<long>")("text")).alias("i", "digest")))
-    # a table of its own, so that the places of a very frequent chunk can be split over tasks
-    shared = saved(chunks.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where(
-        "keeper < last").select("digest", "keeper"))
-    repeated = chunks.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id").agg(
-        F.collect_list("i").alias("_i"), F.collect_list("keeper").alias("_keepers"))
+    found = some.select("doc_id", F.pandas_udf(of, "i array<int>, digest array<long>")("text").alias("s"))
+    chunks = saved(found.select("doc_id", F.explode(F.arrays_zip("s.i", "s.digest")).alias("s")).select("doc_id", "s.*"))
+    # a table of its own, so that the places of a very frequent seed can be split over tasks
+    shared = saved(chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "i")).alias("kept"), F.max("doc_id").alias("last")).where(
+        "kept.doc_id < last").select("digest", F.col("kept.doc_id").alias("keeper"), F.col("kept.i").alias("kept_i")))
+    repeated = saved(chunks.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("i", "digest", "keeper", "kept_i"))).alias("seeds")))
+
+    n = seed_words(min_words)
+    apart = lambda a, b: F.coalesce(b["i"] > a["i"] + n, F.lit(True))
+    outermost = F.filter("seeds", lambda s, at: apart(F.get("seeds", at - 1), s) | apart(s, F.get("seeds", at + 1)))
+    ends = saved(repeated.select("doc_id", F.explode(outermost).alias("s")).select("doc_id", "s.digest", "s.keeper", "s.kept_i"))
+
+    def context(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([_around(text, list(i), list(digests), min_words) for text, i, digests in zip(*batch, strict=True)], dtype=object)
+
+    kept = ends.select("digest", "keeper", "kept_i").distinct().groupBy(F.col("keeper").alias("doc_id")).agg(
+        F.collect_list(F.struct("kept_i", "digest")).alias("k"))
+    words_around = F.pandas_udf(context, "array<struct<digest:long,before:binary,after:binary>>")
+    around = saved(some.select("doc_id", "text").join(kept, "doc_id").select(
+        F.explode(words_around("text", "k.kept_i", "k.digest")).alias("a")).select("a.*").dropDuplicates(["digest"]))
+    known = ends.select("doc_id", "digest").join(around, "digest").groupBy("doc_id").agg(
+        F.collect_list(F.struct("digest", "before", "after")).alias("a"))
 
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, i, keepers in zip(*batch, strict=True):
-                found = _passages(text, list(i), list(keepers), min_words)
+            for text, i, digests, keepers, of_ends, before, after in zip(*batch, strict=True):
+                found = _passages(text, list(zip(i, digests, keepers, strict=True)),
+                                  dict(zip(of_ends, zip(before, after, strict=True), strict=True)), min_words)
                 ends = [0, *(p[1] for p in found)]
                 starts = [*(p[0] for p in found), len(text)]
                 rows.append((found, "".join(text[a:b] for a, b in zip(ends, starts, strict=True))))
             yield pd.DataFrame(rows, columns=["passages", "text"])
 
     made = F.pandas_udf(cut, "passages array<struct<start:int,end:int,words:int,kept_doc_id:long>>, text string")
-    return some.select("doc_id", "text").join(repeated, "doc_id").select(
-        "doc_id", made("text", "_i", "_keepers").alias("p")).select("doc_id", "p.*").where(F.size("passages") > 0)
+    return some.select("doc_id", "text").join(repeated.join(known, "doc_id"), "doc_id").select("doc_id", made(
+        "text", "seeds.i", "seeds.digest", "seeds.keeper", "a.digest", "a.before", "a.after").alias("p")).select(
+        "doc_id", "p.*").where(F.size("passages") > 0)

@@ -156,6 +156,21 @@ def test_passages_over_fifty_words_are_found(spark):
     assert whole[p.start:p.end] in shared and got[2].text == whole[:p.start] + whole[p.end:]
 
 
+@pytest.mark.parametrize("longest", [2, 9])
+def test_passages_are_found_to_their_ends(spark, longest):
+    r = random.Random(6)
+    text = lambda n: " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyzéß", k=r.randint(2, longest))) for _ in range(n))
+    rows, expected = [], {}
+    for i in range(300):
+        n = (29, 30, 31, 51, 60)[i % 5]
+        shared, before = text(n), f"{text(r.randint(1, 40))} x1 "
+        rows += [(i, f"{text(r.randint(0, 40))} y1 {shared} y2 {text(20)}"), (1000 + i, f"{before}{shared} x2 {text(20)}")]
+        if n >= 30:
+            expected[1000 + i] = [(len(before), len(before) + len(shared), n, i)]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: [tuple(p) for p in x.passages] for x in got} == expected
+
+
 def test_secrets_in_all_layers():
     # All credentials here are made up for the test.
     plain = "token=abcdefgh12"
