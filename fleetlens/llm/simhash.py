@@ -131,8 +131,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest
-    doc_id. Rows without a doc_id can't be told apart and stay."""
-    found = near_duplicates(docs, shingle, max_bits)
-    dropped = found.where("component_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
+    Texts that share a doc_id are told apart by a hash, and of a row that is repeated with the same text
+    one stays. Rows without a doc_id can't be told apart and stay."""
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, max_bits)
+    dropped = found.where("component_id < doc_id").select(F.col("doc_id").alias("_key"))
+    unknown = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    rows = docs.select(key.alias("_key"), unknown.alias("_unknown"), F.struct("*").alias("doc"))  # names in docs can't clash
+    return rows.join(dropped, "_key", "left_anti").dropDuplicates(["_key", "_unknown"]).select("doc.*")

@@ -124,6 +124,13 @@ def test_fingerprints_and_groups(docs, texts):
     assert got == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b = "alpha beta gamma delta eps", "quite another text with other words"
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (None, a), (None, a)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, a), (None, a)], key=str)
+
+
 @pytest.mark.parametrize("pairs_up_to", [1, 1000])
 def test_near_fingerprints_are_connected_either_way(spark, pairs_up_to):
     r = random.Random(1)
