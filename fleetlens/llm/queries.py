@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, lines, mixing, passages, secrets, simhash, topk, urls, vectors
+from . import bpe, centroids, language, lines, manifest, mixing, pagetext, passages, secrets, simhash, topk, urls, vectors
 
 BYTE_BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = (
@@ -87,3 +87,20 @@ def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
 def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """Whether each page's URL may be crawled, by ``URL_RULES`` and a list of blocked URLs."""
     return urls.judge(pages, URL_RULES, listed)
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of each page."""
+    return pagetext.main_texts(_table(spark, path, "pages"))
+
+
+def vector_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Each embedding's cluster among 16, after three rounds."""
+    return centroids.cluster(_table(spark, path, "embeddings"), k=16, rounds=3)
+
+
+def document_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether they notice that a third of the texts arrive in lower case."""
+    hit = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    received = F.when(hit, manifest.lower_cased(F.col("text"))).otherwise(F.col("text"))
+    return manifest.manifest(_table(spark, path, "documents"), received)
