@@ -104,9 +104,9 @@ def manifest(docs: DataFrame, received: Column | None = None) -> DataFrame:
     families, subroots = _tree(leaves, ["doc_id", "digest"], ["doc_id", "changed"])
     subroots = saved(subroots)
     groups, roots = _tree(subroots.select(F.lit("").alias("group"), F.col("group").alias("name"), "digest"), ["name"], ["name"])
-    of_group = groups.select(F.explode("children").alias("child"), "children", "below", "steps").crossJoin(
-        F.broadcast(roots.select(F.col("digest").alias("root")))).select(  # one row
-        F.col("child.name").alias("group"), F.col("child.digest").alias("subroot"), "root",
+    root = roots.first()
+    of_group = groups.select(F.explode("children").alias("child"), "children", "below", "steps").select(
+        F.col("child.name").alias("group"), F.col("child.digest").alias("subroot"), F.lit(root and root["digest"]).alias("root"),
         F.concat(_own_step("child", "children", "below"), "steps").alias("to_root"))
     rows = families.join(of_group, "group").select("*", F.explode("children").alias("own")).select(
         "own.doc_id", F.col("own.digest").alias("leaf"), "own.changed", "subroot", "root",

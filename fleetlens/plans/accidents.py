@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import domain, text, time
-from ..operators.upsert import assert_unique, latest_per_key
+from ..operators.upsert import latest_per_key
 
 ACCIDENT_COLUMNS = [
     "origem_id_externo", "ocorrido_em", "uf", "municipio", "br", "km", "latitude", "longitude", "causa",
@@ -90,16 +90,6 @@ def accidents(prf_rows: DataFrame) -> DataFrame:
     return won.select(*ACCIDENT_COLUMNS)
 
 
-def load_version(existing: DataFrame, version_rows: DataFrame) -> DataFrame:
-    """Upsert one landed file version into the accident table; fails loudly when the
-    version repeats an id."""
-    clean = cleanse(version_rows).dropDuplicates()
-    assert_unique(clean.select("origem_id_externo"), ["origem_id_externo"], "accident file version")
-    incoming = clean.select(*ACCIDENT_COLUMNS)
-    kept = existing.join(incoming.select("origem_id_externo"), "origem_id_externo", "left_anti")
-    return kept.unionByName(incoming)
-
-
 def last_versions(rows: DataFrame) -> DataFrame:
     """(arquivo, etag) of the last landed version of each file."""
     return rows.groupBy("arquivo").agg(F.max(F.struct("carregado_em", "etag")).alias("_v")).select(
@@ -109,12 +99,17 @@ def last_versions(rows: DataFrame) -> DataFrame:
 def vehicle_counts(people: DataFrame) -> DataFrame:
     """Distinct vehicles per (accident id, vehicle type) of the last version of each file;
     a key found in several files takes the latest-landed file's count."""
-    p = people.join(last_versions(people).select("arquivo", "etag"), ["arquivo", "etag"], "left_semi")
-    p = p.filter(~text.is_blank(F.col("id")) & ~text.is_blank(F.col("tipo_veiculo")) & ~text.is_blank(F.col("id_veiculo")))
-    per_file = p.groupBy(F.trim("id").alias("origem_id_externo"), F.trim("tipo_veiculo").alias("tipo_veiculo"),
-                         "carregado_em", "etag").agg(F.countDistinct(F.trim("id_veiculo")).alias("qtd"))
-    return latest_per_key(per_file, ["origem_id_externo", "tipo_veiculo"], ["carregado_em", "etag"]).select(
-        "origem_id_externo", "tipo_veiculo", F.col("qtd").cast("int"))
+    landed = last_versions(people).withColumnRenamed("carregado_em", "landed")
+    per_file = distinct_vehicles(people.join(landed, ["arquivo", "etag"]), ["landed", "etag"])
+    return latest_per_key(per_file, ["origem_id_externo", "tipo_veiculo"], ["landed", "etag"]).select(
+        "origem_id_externo", "tipo_veiculo", "qtd")
+
+
+def distinct_vehicles(people: DataFrame, version: list[str]) -> DataFrame:
+    """Vehicles per ``version``, accident id and vehicle type; rows without one of the three ids don't count."""
+    p = people.filter(~text.is_blank(F.col("id")) & ~text.is_blank(F.col("tipo_veiculo")) & ~text.is_blank(F.col("id_veiculo")))
+    return p.groupBy(*version, F.trim("id").alias("origem_id_externo"), F.trim("tipo_veiculo").alias("tipo_veiculo")).agg(
+        F.countDistinct(F.trim("id_veiculo")).cast("int").alias("qtd"))
 
 
 def vehicles_per_accident(counts: DataFrame, accident_table: DataFrame) -> DataFrame:
@@ -122,10 +117,6 @@ def vehicles_per_accident(counts: DataFrame, accident_table: DataFrame) -> DataF
     return counts.join(accident_table.select("origem_id_externo"), "origem_id_externo", "left_semi")
 
 
-def staging_pending(counts: DataFrame, accident_table: DataFrame) -> DataFrame:
-    return counts.join(accident_table.select("origem_id_externo"), "origem_id_externo", "left_anti")
-
-
 def base(accident_table: DataFrame, matched_counts: DataFrame) -> DataFrame:
     """One cleaned row per accident with local time dimensions and the heavy flag."""
     heavy = matched_counts.filter(domain.is_heavy_vehicle(F.col("tipo_veiculo"))).select(
@@ -197,6 +188,11 @@ def sleep_profile(b: DataFrame) -> DataFrame:
         _n(F.col("gravidade") == "com_fatais").alias("com_fatais"), F.sum("qtd_mortos").cast("long").alias("mortos"))
 
 
+# The published tables, each made from the base rows.
+GOLD = {"prf_time_bands": time_bands, "prf_causes_by_month": causes_by_month, "prf_hotspots": hotspots,
+        "prf_road_segments": road_segments, "prf_sleep_profile": sleep_profile}
+
+
 def _file_parts(df: DataFrame) -> DataFrame:
     return df.withColumn("conjunto", F.regexp_extract("arquivo", r"conjunto=([^/]+)", 1)).withColumn(
         "ano", F.regexp_extract("arquivo", r"ano=(\d+)", 1).try_cast("int"))

@@ -117,7 +117,7 @@ def quarantine(status: DataFrame, with_payload: bool = False) -> DataFrame:
     if with_payload:
         cols.append(F.to_json(F.struct(
             "schema_version", "device_id", "motorista_hash", "veiculo_hash", "tipo_veiculo",
-            "turno_id", "enviado_em", "leituras", "alertas")).alias("payload"))
+            "turno_id", "enviado_em", "leituras", "alertas"), {"ignoreNullFields": "false"}).alias("payload"))
     return status.filter(~F.col("entra")).select(*cols).dropDuplicates(["bronze_key"])
 
 

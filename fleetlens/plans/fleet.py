@@ -32,18 +32,21 @@ class Fleet:
         self._batches = batches
         self.materialise = materialise
         self.until = until
+        self._limited: dict = {}
 
     _shared: dict = {}
 
     @classmethod
     def of(cls, spark: SparkSession, path: str, as_of=None, gap_min: int = 45) -> "Fleet":
-        """The pipeline of ``path`` shared by every job of this session: silver, context and
-        shifts are materialised once and read by all gold jobs, as tables would be."""
-        key = (id(spark), path.rstrip("/"), as_of, gap_min)
-        found = cls._shared.get(key)
-        if found is None:
-            found = cls._shared[key] = cls(spark, path, as_of, gap_min)
-        return found
+        """The pipeline of ``path`` shared by every job of this application: silver, context and
+        shifts are materialised once and read by all gold jobs, as tables would be. Once a file of
+        the folder has changed, they are built anew and the old ones are let go."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+        listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        state = (spark.sparkContext.applicationId, sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in listed))
+        if cls._shared.get(path, (None, None))[0] != state:
+            cls._shared[path] = (state, {})
+        return cls._shared[path][1].setdefault((as_of, gap_min), cls(spark, path, as_of, gap_min))
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise an intermediate that several branches of a job read.
@@ -99,11 +102,8 @@ class Fleet:
     @property
     def as_of(self):
         if self._as_of is None:
-            latest = self.readings.agg(F.max("registrado_em")).first()[0]
-            if latest is None:
-                latest = dt.datetime(1970, 1, 1)
-            day = latest.replace(hour=0, minute=0, second=0, microsecond=0, tzinfo=None)
-            self._as_of = day + dt.timedelta(days=1)
+            midnight = F.date_trunc("DAY", F.max("registrado_em")) + F.expr("INTERVAL 1 DAY")
+            self._as_of = self.readings.agg(midnight).first()[0] or dt.datetime(1970, 1, 2)
         return self._as_of
 
     # shifts ----------------------------------------------------------------------------
@@ -153,9 +153,5 @@ class Fleet:
 
     def limited_to(self, as_of) -> "Fleet":
         """The same pipeline over facts at or before ``as_of``."""
-        key = (id(self.spark), self.t.path, "limited", as_of, self.gap_min)
-        if key in Fleet._shared:
-            return Fleet._shared[key]
-        Fleet._shared[key] = Fleet(self.spark, self.t.path, as_of, self.gap_min, batches=self._batches,
-                                   materialise=self.materialise, until=as_of)
-        return Fleet._shared[key]
+        return self._limited.setdefault(as_of, Fleet(self.spark, self.t.path, as_of, self.gap_min, batches=self._batches,
+                                                     materialise=self.materialise, until=as_of))

@@ -12,12 +12,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import session
 from .functions import text
 from .functions import time as ftime
+from .plans import accident_files
 from .plans import accidents as acc
-from .plans import audit, bronze, costs, gold, live, registry, shifts, silver
+from .plans import audit, bronze, costs, gold, live, loading, registry, shifts, silver
 from .plans.fleet import Fleet
-from .sources import Tables, extract_catalog
+from .sources import DayStore, Tables, extract_catalog
 
 
 # raw → silver ------------------------------------------------------------------------------
@@ -58,6 +60,34 @@ def reading_domain_checks(spark: SparkSession, path: str) -> DataFrame:
     return bronze.reading_domain_checks(Tables(spark, path).telemetry_batches)
 
 
+def incremental_telemetry_load(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """What each ingest day added to the stored readings and alerts under ``target`` (default: a new
+    folder). All days up to the last one are loaded in one run, then the last day in its own."""
+    batches = Tables(spark, path).telemetry_batches
+    store = DayStore(spark, target or session.shared_path(spark, "silver"))
+    last = F.lit(batches.agg(F.max(F.to_date("ingest_timestamp"))).first()[0]).cast("date")
+    for run in (F.to_date("ingest_timestamp") < last, F.to_date("ingest_timestamp") == last):
+        loading.load(store, batches.where(run))
+    return loading.report(store)
+
+
+def redo_local_days(spark: SparkSession, path: str, de=None, ate=None, corte=None, target: str | None = None) -> DataFrame:
+    """Rows per table and local day before and after the days ``de`` to ``ate`` (default: the last seven)
+    are loaded again. The stored tables start from the batches ingested before ``corte`` (default:
+    three days before the latest)."""
+    batches = Tables(spark, path).telemetry_batches
+    if corte is None:
+        corte = batches.agg(F.max("ingest_timestamp") - F.expr("INTERVAL 3 DAYS")).first()[0]
+    ate = ate or Fleet.of(spark, path).readings.agg(F.max(ftime.local_date(F.col("registrado_em")))).first()[0]
+    de = de or ate - _dt.timedelta(days=6)
+    store = DayStore(spark, target or session.shared_path(spark, "silver"))
+    loading.load(store, batches.where(F.col("ingest_timestamp") < F.lit(corte)))
+    before = loading.rows_by_day(store)
+    loading.redo_days(store, batches, de, ate)
+    after = loading.rows_by_day(store).withColumnRenamed("linhas", "depois")
+    return before.withColumnRenamed("linhas", "antes").join(after, ["tabela", "dia"], "full").fillna(0, ["antes", "depois"])
+
+
 def batch_context_resolution(spark: SparkSession, path: str) -> DataFrame:
     """Camera, vehicle and company of each entering object at its first reading."""
     return registry.context_report(Fleet.of(spark, path).context)
@@ -265,6 +295,20 @@ def load_prf_accidents(spark: SparkSession, path: str) -> DataFrame:
     return _accident_table(spark, path)
 
 
+def accident_file_load(spark: SparkSession, path: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Outcome of every landed file version, after those that aren't yet in the tables under ``target`` (default: a new
+    folder) are loaded and the accident gold tables are published anew. With ``strict``, a failed version raises an
+    error once all that is done."""
+    t = Tables(spark, path)
+    store = DayStore(spark, target or session.shared_path(spark, "accidents"))
+    report = accident_files.load(store, t.prf_accidents, t.prf_people)
+    base = session.saved(accident_files.base(store))
+    gold.raise_on_failure(gold.refresh({name: lambda build=build: build(base) for name, build in acc.GOLD.items()}, f"{store.root}/gold", spark))
+    if strict:
+        accident_files.raise_on_failure(report)
+    return report
+
+
 def prf_severity(spark: SparkSession, path: str) -> DataFrame:
     """Severity of each accident from its label, else from its casualties."""
     return _accident_table(spark, path).select("origem_id_externo", "gravidade")

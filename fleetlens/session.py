@@ -8,7 +8,9 @@ measured, and hot keys (one camera may send a large share of all batches) are sp
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_TZ = "America/Sao_Paulo"
 
@@ -35,6 +37,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path for a table of this run in the folder that all executors share."""
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors reach")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read from there, for tables that several steps need."""
+    path = shared_path(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "fleetlens", cores: int = 8, scratch: str | None = None) -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC, AQE on).
 

@@ -1,5 +1,5 @@
 """Structured Streaming forms of the telemetry jobs (raw batch files arriving over time)."""
 
-from . import telemetry
+from . import escalation, telemetry
 
-__all__ = ["telemetry"]
+__all__ = ["escalation", "telemetry"]

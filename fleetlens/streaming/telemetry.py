@@ -6,7 +6,7 @@
   watermark: any lateness is accepted, and the final tables do not depend on how the
   input was split or in which order copies arrived. Re-running a micro-batch after a
   failure writes the same rows (the merge is idempotent).
-* ``dedup_readings``: bounded-state dedup with ``dropDuplicatesWithinWatermark``.
+* ``dedup_readings``: the first copy of each reading by ingest order, with bounded state.
 * ``cooldown_alerts``: per-driver cooldown state with ``applyInPandasWithState``.
 * ``session_updates`` / ``final_sessions``: per-driver sessions kept as state and emitted
   in update mode, reduced afterwards to the last version of each session.
@@ -120,11 +120,11 @@ class SilverSink:
         return spark.read.parquet(self.ledger_path).drop("dt")
 
 
-def run_silver(spark: SparkSession, landing: str, root: str, checkpoint: str) -> SilverSink:
+def run_silver(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_trigger: int = 1) -> SilverSink:
     """Process every landed file not yet processed (``availableNow``), then stop. Running
     it again later resumes from ``checkpoint``."""
     sink = SilverSink(root)
-    q = (read_stream(spark, landing).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    q = (read_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return sink
@@ -135,12 +135,38 @@ def stream_readings(stream: DataFrame) -> DataFrame:
     return silver.exploded_readings(bronze.with_status(stream))
 
 
-def dedup_readings(readings: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """First copy of each (camera, instant) within ``delay`` of ingest time; state is
-    dropped once the watermark passes, so copies further apart may both pass."""
-    return (readings.withWatermark("ingest_timestamp", delay)
-            .dropDuplicatesWithinWatermark(["device_id", "registrado_em"])
-            .select("device_id", "registrado_em", "bronze_key"))
+_DEDUP_OUT = T.StructType([
+    T.StructField("device_id", T.StringType()), T.StructField("registrado_em", T.TimestampType()), T.StructField("bronze_key", T.StringType()),
+])
+_DEDUP_STATE = T.StructType([T.StructField("seen", T.ArrayType(T.LongType())), T.StructField("latest", T.LongType())])
+
+
+def dedup_readings(readings: DataFrame, delay_min: int = 60) -> DataFrame:
+    """The copy of each (camera, instant) that was ingested first.
+
+    State holds the instants seen of each camera and hour, and is dropped once the watermark is ``delay_min`` past
+    their last ingest, so copies further apart may both pass. Within a micro-batch the order of rows doesn't
+    matter, so its files may be read by many tasks."""
+    delay_us = delay_min * 60_000_000
+    src = readings.withWatermark("ingest_timestamp", f"{delay_min} minutes").select(
+        "device_id", F.date_trunc("HOUR", "registrado_em").alias("hour"), F.unix_micros("registrado_em").alias("t"),
+        "ingest_timestamp", F.unix_micros("ingest_timestamp").alias("ingested"), "bronze_key")
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        seen, latest = state.get if state.exists else ([], 0)
+        rows = pd.concat(list(batches))
+        first = rows[~rows.t.isin(seen)].sort_values(["ingested", "bronze_key"]).drop_duplicates("t")
+        latest = max(latest, int(rows.ingested.max()))
+        state.update(([*seen, *first.t.tolist()], latest))
+        state.setTimeoutTimestamp(max((latest + delay_us) // 1000, state.getCurrentWatermarkMs() + 1))
+        if len(first):
+            yield pd.DataFrame({"device_id": key[0], "registrado_em": pd.to_datetime(first.t, unit="us"), "bronze_key": first.bronze_key})
+
+    return src.groupBy("device_id", "hour").applyInPandasWithState(
+        step, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 _COOLDOWN_OUT = T.StructType([
