@@ -45,3 +45,20 @@ def point_in_range_join(
     p = points.withColumn(b, _bucket(F.col(point), width_us))
     test = condition if condition is not None else F.col(point).between(F.col("_range_lo"), F.col("_range_hi"))
     return p.join(r, [*keys, b], "inner").filter(test).drop(b, "_range_lo", "_range_hi")
+
+
+def overlap_join(left: DataFrame, right: DataFrame, keys: list[str], left_span: tuple[str, str], right_span: tuple[str, str],
+                 width_us: int = DAY_US) -> DataFrame:
+    """Rows of ``left`` and ``right`` of equal ``keys`` whose spans (names of first and last instant, both
+    included) overlap. Both spans are spread over the buckets they touch, so intervals meet only near each other; a pair
+    comes out once, from the bucket where the later of the two begins. Column names other than the keys must differ."""
+    b = "_span_bucket"
+
+    def spread(df: DataFrame, span: tuple[str, str]) -> DataFrame:
+        first, last = (_bucket(F.col(c), width_us) for c in span)
+        return df.where(F.col(span[0]) <= F.col(span[1])).withColumn(b, F.explode(F.sequence(first, last)))
+
+    (a0, a1), (b0, b1) = left_span, right_span
+    later = _bucket(F.greatest(a0, b0), width_us)
+    return spread(left, left_span).join(spread(right, right_span), [*keys, b]).where(
+        (F.col(a0) <= F.col(b1)) & (F.col(b0) <= F.col(a1)) & (F.col(b) == later)).drop(b)

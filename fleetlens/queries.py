@@ -17,7 +17,7 @@ from .functions import text
 from .functions import time as ftime
 from .plans import accident_files
 from .plans import accidents as acc
-from .plans import audit, bronze, costs, gold, live, loading, registry, shifts, silver
+from .plans import audit, bronze, costs, gold, live, loading, registry, repair, shifts, silver
 from .plans.fleet import Fleet
 from .sources import DayStore, Tables, extract_catalog
 
@@ -568,9 +568,28 @@ def fatigue_forecast(spark: SparkSession, path: str, horizonte_min: int = 30) ->
 
 
 def planned_trip_gap_fill(spark: SparkSession, path: str) -> DataFrame:
-    """Planned trips created for driven windows whose vehicle has no trip nearby."""
+    """Trips to plan for requested camera windows whose vehicle has no trip near their start."""
+    t = Tables(spark, path)
+    return repair.missing_trips(repair.windows(t.coverage_requests), t.planned_trips, t.camera_links, t.fleet_vehicles,
+                                t.camera_registry, t.road_routes)
+
+
+def _operational_tables(f: Fleet) -> dict[str, DataFrame]:
+    """Shifts with the trip they took, their readings and alerts, and trips with their real times."""
+    key = ["motorista_hash", "iniciado_em"]
+    return {"turnos": f.shifts.join(f.shift_trips, key, "left"), "leituras": f.readings_in_shifts, "alertas": f.alerts_in_shifts,
+            "viagens": shifts.progress_trips(f.shifts, f.t.planned_trips)}
+
+
+def coverage_request_repair(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """What each requested camera window lacked and what was done about it in the stored tables under ``target``
+    (default: a new folder)."""
     f = Fleet.of(spark, path)
-    return audit.trip_gap_fill(f.shifts, f.t.planned_trips)
+    store = DayStore(spark, target or session.shared_path(spark, "fleet"))
+    if not store.days("turnos"):
+        repair.store_tables(store, _operational_tables(f))
+    return repair.repair(store, f.t.coverage_requests, f.t.centre_log, f.t.camera_links, f.t.fleet_vehicles, f.t.camera_registry,
+                         f.t.road_routes)
 
 
 # incremental shifts, replay and gold refresh ------------------------------------------------

@@ -15,6 +15,7 @@ TABLES = [
     "telemetry_batches", "camera_registry", "camera_links", "fleet_vehicles", "fleet_drivers",
     "fleet_companies", "road_routes", "planned_trips", "centre_log", "prf_accidents",
     "prf_people", "ipca_monthly", "work_schedules", "prf_catalog_pages", "roi_parameters",
+    "coverage_requests",
 ]
 
 
