@@ -176,44 +176,26 @@ def annualised_rate(readings_with_company: DataFrame, bounds, step_min: float =
             F.round(F.least(F.lit(0.9), F.greatest(F.lit(0.06), F.col("_s") / total)), 3)).alias("fracao_sono"))
 
 
-def roi_defaults(spark, inflation: DataFrame | None = None) -> DataFrame:
-    rows = [(k, v, u) for k, v, u in ROI_DEFAULTS]
-    d = spark.createDataFrame(rows, "chave string, valor string, unidade string").withColumn(
-        "valor", F.col("valor").cast("decimal(18,6)"))
-    if inflation is not None:
-        acc = inflation.filter("aceito").select(F.lit("fator_ipca").alias("chave"),
-                                                F.col("valor_parametro").cast("decimal(18,6)").alias("_new"))
-        d = d.join(acc, "chave", "left").withColumn("valor", F.coalesce("_new", "valor")).drop("_new")
-    return d
-
-
-def resolve_roi(companies: DataFrame, defaults_rows: list, overrides: DataFrame) -> DataFrame:
-    """Per company and parameter key: the company's value, else the default.
-
-    Each company row is expanded by the fixed list of parameter keys (an ``explode`` of a
-    constant array), then the company overrides join on (company, key)."""
-    keys = F.array(*[F.struct(F.lit(k).alias("chave"), F.lit(v).cast("decimal(18,6)").alias("padrao"))
-                     for k, v in defaults_rows])
-    per = companies.select(F.col("cnpj_hash").alias("empresa_cnpj_hash"), F.explode(keys).alias("p")).select(
-        "empresa_cnpj_hash", "p.chave", "p.padrao")
-    j = per.join(overrides, ["empresa_cnpj_hash", "chave"], "left")
-    return j.select("empresa_cnpj_hash", "chave", F.coalesce("valor", "padrao").alias("valor"),
-                    F.when(F.col("valor").isNotNull(), F.lit("empresa")).otherwise(F.lit("padrao")).alias("origem"))
-
-
-def company_overrides(rate: DataFrame) -> DataFrame:
-    """Company parameter values measured from the fleet's own pilot phase."""
-    a = rate.select("empresa_cnpj_hash", F.lit("acidentes_ano_frota").alias("chave"),
-                    F.col("taxa").cast("decimal(18,6)").alias("valor"))
-    b = rate.filter(F.col("fracao_sono").isNotNull()).select(
-        "empresa_cnpj_hash", F.lit("fracao_sono_realista").alias("chave"), F.col("fracao_sono").cast("decimal(18,6)").alias("valor"))
-    return a.unionByName(b)
-
-
-def accident_cost(profile: DataFrame, factor: float, years: int | None = None) -> DataFrame:
+def resolve_roi(companies: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Every company's value of each return-on-investment parameter and where it comes from: the company's own latest
+    row of ``parameters`` (empresa), else the latest row for all companies (padrao), else the built-in value
+    (referencia), which may be null. Rows without a value are passed over."""
+    latest = parameters.where("valor IS NOT NULL").groupBy("empresa_cnpj_hash", "chave").agg(
+        F.max(F.struct("atualizado_em", "parametro_id", "valor"))["valor"].alias("valor"))
+    own = latest.where("empresa_cnpj_hash IS NOT NULL").withColumnRenamed("valor", "_own")
+    shared = latest.where("empresa_cnpj_hash IS NULL").select("chave", F.col("valor").alias("_shared"))
+    builtin = F.explode(F.array(*[F.struct(F.lit(key).alias("chave"), F.lit(value).cast("double").alias("_builtin")) for key, value, _ in ROI_DEFAULTS]))
+    wanted = companies.select(F.col("cnpj_hash").alias("empresa_cnpj_hash")).distinct().select("empresa_cnpj_hash", builtin.alias("p")).select(
+        "empresa_cnpj_hash", "p.*")
+    return wanted.join(shared, "chave", "left").join(own, ["empresa_cnpj_hash", "chave"], "left").select(
+        "empresa_cnpj_hash", "chave", F.coalesce("_own", "_shared", "_builtin").alias("valor"),
+        F.when(F.col("_own").isNotNull(), "empresa").when(F.col("_shared").isNotNull(), "padrao").otherwise("referencia").alias("origem"))
+
+
+def accident_cost(profile: DataFrame, factor: float | None, years: int | None = None) -> DataFrame:
     """Current cost per severity (2014 cost × inflation factor) weighted by the severity mix
     of all loaded accident years, or of the last ``years``; default mix while no accident
-    file is loaded."""
+    file is loaded. Without a factor, current costs are null."""
     defaults = {k: v for k, v, _ in ROI_DEFAULTS}
     mix = profile.filter(F.col("recorte") == "todos")
     if years is not None:
@@ -223,7 +205,7 @@ def accident_cost(profile: DataFrame, factor: float, years: int | None = None) -
         F.sum("sem_vitimas").alias("s"))
     fat = F.coalesce(F.col("f") / F.nullif(F.col("n"), F.lit(0)), F.lit(float(defaults["proporcao_fatal_padrao"])))
     inj = F.coalesce(F.col("i") / F.nullif(F.col("n"), F.lit(0)), F.lit(float(defaults["proporcao_feridos_padrao"])))
-    rows = m.select(fat.alias("p_fatal"), inj.alias("p_feridos"), F.lit(float(factor)).alias("fator"))
+    rows = m.select(fat.alias("p_fatal"), inj.alias("p_feridos"), F.lit(factor).cast("double").alias("fator"))
     sev = F.array(
         F.struct(F.lit("com_fatais").alias("gravidade"), F.lit(float(defaults["custo_acidente_fatal"])).alias("base"),
                  F.col("p_fatal").alias("proporcao")),
@@ -262,17 +244,11 @@ def company_roi(companies: DataFrame, parameters: DataFrame, accident_base: Data
     A parameter is the company's latest value, else the latest default. Severity shares come from
     accidents of heavy vehicles with a sleep cause, or from default shares while there are none. A
     result that lacks a parameter is null."""
-    latest = parameters.where("valor IS NOT NULL").groupBy("empresa_cnpj_hash", "chave").agg(
-        F.max(F.struct("atualizado_em", "parametro_id", "valor"))["valor"].alias("valor"))
-    default = latest.where("empresa_cnpj_hash IS NULL").select("chave", F.col("valor").alias("_default"))
-    own = latest.where("empresa_cnpj_hash IS NOT NULL").withColumnRenamed("empresa_cnpj_hash", "cnpj_hash")
-    names = ["acidentes_ano_frota", "horas_parada_por_acidente", "eficacia_alerta",
-             *[f"fracao_sono_{s}" for s in ROI_SCENARIOS], "custo_acidente_fatal", "custo_acidente_feridos",
-             "custo_acidente_sem_vitimas", "fator_ipca", "proporcao_fatal_padrao", "proporcao_feridos_padrao",
-             "mortos_por_acidente_padrao"]
-    wanted = companies.select("cnpj_hash").distinct().select("cnpj_hash", F.explode(F.array(*map(F.lit, names))).alias("chave"))
-    p = wanted.join(default, "chave", "left").join(own, ["cnpj_hash", "chave"], "left").groupBy("cnpj_hash").pivot(
-        "chave", names).agg(F.first(F.coalesce("valor", "_default")))
+    names = [key for key, _, _ in ROI_DEFAULTS]
+    given = resolve_roi(companies, parameters).where("origem <> 'referencia'")
+    p = companies.select(F.col("cnpj_hash").alias("empresa_cnpj_hash")).distinct().join(
+        given.groupBy("empresa_cnpj_hash").pivot("chave", names).agg(F.first("valor")), "empresa_cnpj_hash", "left").withColumnRenamed(
+        "empresa_cnpj_hash", "cnpj_hash")
     seen = accident_base.where("sono AND pesado").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("gravidade") == "com_fatais").alias("fatal"),
         F.count_if(F.col("gravidade") == "com_feridos").alias("injured"), F.sum("qtd_mortos").alias("deaths")).first()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import domain, time
+from . import registry, shifts
 from .gold import exact_mean
 
 DRIVER = "motorista_hash"
@@ -73,3 +74,17 @@ def longest_driving(live: DataFrame, matched: DataFrame, trips: DataFrame, as_of
     top = c.orderBy(F.col("horas_turno").desc(), F.col(DRIVER)).limit(k)
     w = Window.orderBy(F.col("horas_turno").desc(), F.col(DRIVER))
     return top.select(F.row_number().over(w).cast("int").alias("posicao"), DRIVER, "horas_turno")
+
+
+def vehicle_board(vehicles: DataFrame, links: DataFrame, readings: DataFrame, routed_shifts: DataFrame) -> DataFrame:
+    """Every active vehicle with its current camera, when that camera last reported, and driver, trip and route of
+    the vehicle's latest shift; null where there is none."""
+    camera = registry.normalised_links(links).where("fim IS NULL").groupBy("placa_hash").agg(
+        F.max(F.struct("inicio", "vinculo_id", "device_id"))["device_id"].alias("device_id"))
+    contact = readings.groupBy("device_id").agg(F.max("registrado_em").alias("ultimo_contato"))
+    latest = routed_shifts.where("placa_hash IS NOT NULL").groupBy("placa_hash").agg(F.min(F.struct(
+        (-F.unix_micros("iniciado_em")).alias("_order"), "motorista_hash", "iniciado_em", *shifts.ROUTE_COLUMNS)).alias("s"))
+    return vehicles.where("arquivado_em IS NULL").select("placa_hash").join(camera, "placa_hash", "left").join(
+        contact, "device_id", "left").join(latest, "placa_hash", "left").select(
+        "placa_hash", "device_id", "ultimo_contato", "s.motorista_hash", F.col("s.iniciado_em").alias("turno_inicio"),
+        *[f"s.{c}" for c in shifts.ROUTE_COLUMNS])

@@ -158,6 +158,21 @@ def match_trip(shift_table: DataFrame, trips: DataFrame, slack_h: int = 3) -> Da
     return shift_table.select(*SHIFT_KEY).join(best, SHIFT_KEY, "left")
 
 
+ROUTE_COLUMNS = ["viagem_id", "rota_id", "origem", "destino", "distancia_km"]
+
+
+def with_routes(shift_table: DataFrame, matches: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Shifts with the trip they were matched to (``matches``: shift and viagem_id) and its route. A shift that already has
+    a trip keeps it and all that was stored with it, whatever it would be matched to now."""
+    of_trip = trips.select("viagem_id", "rota_id").join(routes.select("rota_id", "origem", "destino", "distancia_km"), "rota_id", "left")
+    found = matches.where("viagem_id IS NOT NULL").join(of_trip, "viagem_id", "left").select(*SHIFT_KEY, F.struct(*ROUTE_COLUMNS).alias("_now"))
+    stored = [c for c in ROUTE_COLUMNS if c in shift_table.columns]
+    kept = F.col("viagem_id").isNotNull() if "viagem_id" in stored else F.lit(False)
+    return shift_table.join(found, SHIFT_KEY, "left").select(
+        *[c for c in shift_table.columns if c not in stored],
+        *[(F.when(kept, F.col(c)) if c in stored else F.when(kept, None)).otherwise(F.col(f"_now.{c}")).alias(c) for c in ROUTE_COLUMNS])
+
+
 _PROGRESS_SCHEMA = T.StructType([
     T.StructField("viagem_id", T.LongType()),
     T.StructField("_seq", T.LongType()),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session
-from .functions import text
+from .functions import sql, text
 from .functions import time as ftime
 from .plans import accident_files
 from .plans import accidents as acc
@@ -261,6 +261,13 @@ def live_fleet_view(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     return live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, at)
 
 
+def vehicle_status_board(spark: SparkSession, path: str) -> DataFrame:
+    """Current camera, last contact, latest driver and latest route of every active vehicle."""
+    f = Fleet.of(spark, path)
+    routed = shifts.with_routes(f.shifts, shifts.match_trip(f.shifts, f.t.planned_trips), f.t.planned_trips, f.t.road_routes)
+    return live.vehicle_board(f.t.fleet_vehicles, f.t.camera_links, f.readings, routed)
+
+
 def longest_driving_top3(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Three drivers longest into their open shift with 45 planned minutes left."""
     f = Fleet.of(spark, path, as_of)
@@ -368,9 +375,13 @@ def inflation_factor(spark: SparkSession, path: str, inicio=None, fim=None) -> D
     return costs.inflation_factor(Tables(spark, path).ipca_monthly, inicio, fim)
 
 
-def inflation_guard_update(spark: SparkSession, path: str, inicio=None, fim=None) -> DataFrame:
-    """The factor accepted only within [1, 10], stored rounded to four decimals."""
-    return costs.inflation_guard(costs.inflation_factor(Tables(spark, path).ipca_monthly, inicio, fim))
+def inflation_guard_update(spark: SparkSession, path: str, inicio=None, fim=None, strict: bool = False) -> DataFrame:
+    """The factor accepted only within [1, 10], stored rounded to four decimals. With ``strict``, a
+    rejected factor raises an error."""
+    guarded = costs.inflation_guard(costs.inflation_factor(Tables(spark, path).ipca_monthly, inicio, fim))
+    if strict:
+        costs.assert_accepted(guarded)
+    return guarded
 
 
 def route_accident_exposure(spark: SparkSession, path: str) -> DataFrame:
@@ -406,21 +417,16 @@ def annualised_accident_rate(spark: SparkSession, path: str, passo: float = 5) -
 
 
 def roi_parameter_resolution(spark: SparkSession, path: str) -> DataFrame:
-    """Per company and parameter: the company's measured value, else the default (the
-    inflation parameter refreshed from the series when the guard accepts it)."""
-    f = Fleet.of(spark, path)
-    guarded = costs.inflation_guard(costs.inflation_factor(f.t.ipca_monthly, costs.COST_BASE_MONTH))
-    defaults = [(r["chave"], None if r["valor"] is None else str(r["valor"]))
-                for r in costs.roi_defaults(spark, guarded).collect()]
-    rate = costs.annualised_rate(f.readings_in_shifts, _bounds(f))
-    return costs.resolve_roi(f.t.fleet_companies, defaults, costs.company_overrides(rate))
+    """Each company's return-on-investment parameters: its own values before those for all companies."""
+    t = Tables(spark, path)
+    return costs.resolve_roi(t.fleet_companies, t.roi_parameters)
 
 
 def accident_cost_by_severity(spark: SparkSession, path: str) -> DataFrame:
     """Accident cost per severity at current prices, weighted by the severity mix."""
     t = Tables(spark, path)
     factor = costs.inflation_factor(t.ipca_monthly, costs.COST_BASE_MONTH).first()["fator"]
-    return costs.accident_cost(acc.sleep_profile(_prf_base(spark, path)), float(factor))
+    return costs.accident_cost(acc.sleep_profile(_prf_base(spark, path)), factor)
 
 
 def company_roi(spark: SparkSession, path: str) -> DataFrame:
@@ -550,11 +556,27 @@ def expected_shift_calendar(spark: SparkSession, path: str, date_from=None, date
     """Scheduled driving windows per driver and local date (default: the local dates
     of the telemetry span)."""
     f = Fleet.of(spark, path)
-    if date_from is None or date_to is None:
-        row = f.readings.agg(F.min(ftime.local_date(F.col("registrado_em"))),
-                             F.max(ftime.local_date(F.col("registrado_em")))).first()
-        date_from, date_to = date_from or row[0], date_to or row[1]
-    return audit.expected_calendar(f.t.work_schedules, date_from, date_to)
+    first, last = _reading_dates(f)
+    return audit.expected_calendar(f.t.work_schedules, date_from or first, date_to or last)
+
+
+def _reading_dates(f: Fleet):
+    """First and last local date of the readings."""
+    day = ftime.local_date(F.col("registrado_em"))
+    return f.readings.agg(F.min(day), F.max(day)).first()
+
+
+def schedule_adherence(spark: SparkSession, path: str) -> DataFrame:
+    """What each driver drove of every scheduled window, and how late they began and how early they stopped."""
+    f = Fleet.of(spark, path)
+    return audit.schedule_adherence(audit.scheduled_windows(f.t.work_schedules, *_reading_dates(f)), f.shifts)
+
+
+def analyst_sql_functions(spark: SparkSession, path: str) -> DataFrame:
+    """The SQL functions for analysts, each called on the values that the tables have."""
+    f = Fleet.of(spark, path)
+    sql.register(spark)
+    return spark.sql(sql.CALLS, readings=f.readings, centre_log=f.t.centre_log, people=f.t.prf_people)
 
 
 def prf_catalog_extraction(spark: SparkSession, path: str) -> DataFrame:
