@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST_PIECE, LONGEST_WORD = 12, 32  # longer words are scored in parts
+TAUGHT = 32  # letters of a word that training looks at together; scoring takes whole words
+GROUP_LETTERS = 600_000  # in words that are scored side by side
 CACHED_WORDS = 1_000_000
 UNDETERMINED = "und"
 
@@ -34,51 +35,63 @@ def read_pieces(model: str) -> list[str]:
 
     pieces = sentencepiece.SentencePieceProcessor(model_file=model)
     found = (pieces.id_to_piece(i).lstrip("▁").lower() for i in range(pieces.get_piece_size()))
-    return sorted({p for p in found if p.isalpha() and len(p) <= LONGEST_PIECE})
+    return sorted({p for p in found if p.isalpha()})
 
 
-def _mixed(codes: np.ndarray, before) -> np.ndarray:
-    """A running hash of code points; it wraps around at 64 bits."""
-    return (before + codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+FACTOR, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 class Segmenter:
     """Finds the pieces in words of equal length. Piece ``len(pieces)`` is any other letter."""
 
     def __init__(self, pieces: list[str]):
-        hashes = np.zeros(len(pieces), np.uint64)
-        for i, piece in enumerate(pieces):
-            for c in np.frombuffer(piece.encode("utf-32-le"), "<u4"):
-                hashes[i:i + 1] = _mixed(np.array([c]), hashes[i:i + 1])
+        beginnings, whole = set(), []
+        for piece in pieces:
+            running = 0
+            for c in piece:  # a running hash of code points
+                running = (running + ord(c) + 1) * FACTOR & MASK
+                beginnings.add(running)
+            whole.append(running)
+        hashes = np.array(whole, np.uint64)
         self.ids, self.unknown = np.argsort(hashes), len(pieces)
-        self.hashes = hashes[self.ids]
+        self.hashes, self.beginnings = hashes[self.ids], np.sort(np.array([*beginnings], np.uint64))
 
     def spans(self, words: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(start, end, rows, pieces): which words have a piece there, ordered by start."""
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
         for start in range(codes.shape[1]):
-            running = np.uint64(0)
-            for end in range(start + 1, min(codes.shape[1], start + LONGEST_PIECE) + 1):
-                running = _mixed(codes[:, end - 1], running)
+            rows, running = np.arange(len(words)), np.zeros(len(words), np.uint64)
+            for end in range(start + 1, codes.shape[1] + 1):
+                running = (running + codes[rows, end - 1]) * np.uint64(FACTOR)  # wraps around at 64 bits
                 at = np.minimum(np.searchsorted(self.hashes, running), len(self.hashes) - 1)
                 hit = self.hashes[at] == running
                 if end == start + 1:
-                    yield start, end, slice(None), np.where(hit, self.ids[at], self.unknown)
-                elif len(rows := np.nonzero(hit)[0]):
-                    yield start, end, rows, self.ids[at[rows]]
-
-    def forward(self, words: Sequence[str], chances: np.ndarray) -> np.ndarray:
-        """Probability of each word's beginnings (words, letters + 1, languages); ``chances`` has a
-        row for each piece."""
+                    yield start, end, rows, np.where(hit, self.ids[at], self.unknown)
+                elif hit.any():
+                    yield start, end, rows[hit], self.ids[at[hit]]
+                at = np.minimum(np.searchsorted(self.beginnings, running), len(self.beginnings) - 1)
+                more = self.beginnings[at] == running
+                rows, running = rows[more], running[more]
+                if not len(rows):
+                    break
+
+    def forward(self, words: Sequence[str], chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word's beginnings (letters + 1, words, languages), and the logarithm of what the
+        last one was multiplied by; ``chances`` has a row for each piece. Every ``TAUGHT`` letters, sums are scaled
+        up again, so that the probability of a word of any length can be told."""
         sums = np.zeros((len(words[0]) + 1, len(words), chances.shape[1]))
-        sums[0] = 1
+        sums[0], scale, scaled = 1, np.zeros(sums.shape[1:]), 0
         for start, end, rows, pieces in self.spans(words):
+            if start >= scaled + TAUGHT:
+                by, scaled = 1 / sums[start], start
+                sums[start:start + 64] *= by  # as far as pieces that began earlier reach
+                scale += np.log(by)
             sums[end, rows] += sums[start, rows] * chances[pieces]
-        return sums
+        return sums, scale
 
     def expected(self, words: Sequence[str], counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """How often each piece is used in the words, over all segmentations by probability."""
-        before, spans = self.forward(words, chances[:, None])[:, :, 0], list(self.spans(words))
+        before, spans = self.forward(words, chances[:, None])[0][:, :, 0], list(self.spans(words))
         after = np.zeros_like(before)
         after[-1] = counts / before[-1]
         used = np.zeros(len(chances))
@@ -91,13 +104,13 @@ class Segmenter:
 
 def _by_length(items: Iterable, length: Callable) -> Iterator[list]:
     """Groups of items of equal length and of bounded size, shortest first, otherwise in order."""
-    for _, group in groupby(sorted(items, key=length), key=length):
-        while part := list(islice(group, 20_000)):
+    for letters, group in groupby(sorted(items, key=length), key=length):
+        while part := list(islice(group, max(1, GROUP_LETTERS // letters))):
             yield part
 
 
 def _parts(word: str) -> list[str]:
-    return [word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+    return [word[i:i + TAUGHT] for i in range(0, len(word), TAUGHT)]
 
 
 def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 400, rounds: int = 2) -> dict:
@@ -105,7 +118,8 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 400,
     probability of each piece in each of them.
 
     At most about ``docs_per_language`` documents of each language are used, those with the
-    lowest hashes of doc_id; that bounds the cost of training, not of what the model is applied to.
+    lowest hashes of doc_id; that bounds the cost of training, not of what the model is applied to. Words of over
+    ``TAUGHT`` letters teach in parts of that length.
     Rows without text or lang teach nothing; without any, the model knows no language."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -155,11 +169,10 @@ class Scorer:
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.known]
-        parts = [(p, i) for i, w in enumerate(new) for p in _parts(w)]
         scores = np.zeros((len(new), len(self.languages)))
-        for group in _by_length(parts, lambda part: len(part[0])):
-            texts, rows = zip(*group, strict=True)
-            np.add.at(scores, list(rows), np.log(self.segmenter.forward(texts, self.chances)[-1]))
+        for group in _by_length(range(len(new)), lambda i: len(new[i])):
+            sums, scale = self.segmenter.forward([new[i] for i in group], self.chances)
+            scores[group] = np.log(sums[-1]) - scale
         self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
         self.scores = np.concatenate([self.scores, scores])
 
@@ -185,7 +198,8 @@ def identify(docs: DataFrame, model: dict) -> Column:
 
     The score is the language's share of the text's probability under all languages. A text that
     is null or has no letter is ``und`` with score 0, and so is every text under a model without
-    languages. Ties go to the language that comes first."""
+    languages. Ties go to the language that comes first. Words of any length are scored whole; a word of a
+    million letters takes about a minute."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary, whatever the corpus
     name = uuid.uuid4().hex
 

@@ -3,9 +3,11 @@
 import base64
 import gzip
 import hashlib
+import math
 import os
 import random
 import re
+from fractions import Fraction
 from urllib.parse import quote
 
 import numpy as np
@@ -178,6 +180,32 @@ def test_passages_are_found_to_their_ends(spark, longest):
     assert {x.doc_id: [tuple(p) for p in x.passages] for x in got} == expected
 
 
+def test_passages_are_found_as_brute_force_does_in_any_wrapping(spark):
+    """Short texts of few different words, so that short repeats also occur by chance. Later texts copy from the first 30."""
+    r = random.Random(9)
+    made = []
+    for i in range(150):
+        own = r.choices([f"w{k}" for k in range(60)], k=r.randint(0, 60) if i >= 30 else r.randint(40, 90))
+        if i >= 30:
+            other = made[r.randrange(30)]
+            at = r.randrange(len(other) + 1)
+            own[len(own) // 2:len(own) // 2] = other[at:at + r.randint(5, 70)]
+        made.append(own)
+    rows = [(i, "".join(w + r.choice([" ", "\n", "  ", " \t"]) for w in own)) for i, own in enumerate(made)]
+    expected = {}
+    for i, own in enumerate(made):
+        earlier = {tuple(other[k:k + 16]) for other in made[:i] for k in range(len(other) - 15)}
+        joined = []
+        for k in range(len(own) - 15):
+            if tuple(own[k:k + 16]) in earlier:
+                joined = [*joined[:-1], (joined[-1][0], k + 16)] if joined and k <= joined[-1][1] else [*joined, (k, k + 16)]
+        cut = {k for a, b in joined if b - a >= 30 for k in range(a, b)}
+        if cut:
+            expected[i] = [w for k, w in enumerate(own) if k not in cut]
+    got = {x.doc_id: x.text.split() for x in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected and len(expected) > 20
+
+
 def test_secrets_in_all_layers():
     # All credentials here are made up for the test.
     plain = "token=abcdefgh12"
@@ -262,7 +290,31 @@ def test_languages_of_held_out_texts(spark, medium):
 def test_forward_sums_all_segmentations():
     s = language.Segmenter(["a", "ab", "b"])
     chances = np.array([[0.2], [0.3], [0.4], [0.1]])
-    assert s.forward(["ab", "cb"], chances)[-1, :, 0] == pytest.approx([0.2 * 0.4 + 0.3, 0.1 * 0.4])
+    assert s.forward(["ab", "cb"], chances)[0][-1, :, 0] == pytest.approx([0.2 * 0.4 + 0.3, 0.1 * 0.4])
+
+
+@pytest.mark.parametrize("length", [3, 32, 33, 90, 200])
+def test_long_words_are_scored_whole(length):
+    """Exact fractions over all ways to cut the word, whose probability is too small for a float."""
+    pieces, word = ["a", "ab", "b", "abcab" * 4], ("abcab" * 40)[:length]
+    chances = [Fraction(1, 7), Fraction(1, 90), Fraction(1, 5), Fraction(1, 1000), Fraction(1, 10**6)]
+    ends = [Fraction(1)] + [Fraction(0)] * length
+    for start in range(length):
+        for end in range(start + 1, length + 1):
+            piece = word[start:end]
+            if piece in pieces or len(piece) == 1:
+                ends[end] += ends[start] * chances[pieces.index(piece) if piece in pieces else -1]
+    sums, scale = language.Segmenter(pieces).forward([word], np.array(chances, float)[:, None])
+    assert np.log(sums[-1, 0, 0]) - scale[0, 0] == pytest.approx(math.log(ends[-1].numerator) - math.log(ends[-1].denominator))
+
+
+def test_a_corpus_without_labels_is_not_dropped_silently(spark):
+    rows = spark.createDataFrame([(1, "some words", None, "x")], "doc_id long, text string, lang string, found string")
+    with pytest.raises(ValueError, match="learn languages"):
+        corpus_pipeline.known_language(spark, rows, "")
+    labelled = rows.unionByName(spark.createDataFrame([(i, "other words", "en", "y") for i in range(9)] + [(9, "", "en", "z")], rows.schema))
+    kept = corpus_pipeline.known_language(spark, labelled, "")
+    assert kept.columns == rows.columns and kept.where("found <> 'z'").count() == 10 == kept.count()
 
 
 def test_tokens_match_the_tokenizers_library(spark, texts):
