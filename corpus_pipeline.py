@@ -8,6 +8,7 @@ in any order, so the source mix adds each document's place in training, and the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.llm import bpe, language, lines, mixing, simhash
 from fleetlens.llm.queries import BYTE_BPE, PIECES, held_out, tokenizer_file
@@ -17,10 +18,13 @@ POSITION = "training_position"  # from 0 to 1
 
 
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Drops documents in which no language can be told: those without a text or a letter."""
+    """Drops documents in which no language can be told: those without a text or a letter. A corpus that has
+    letters but no labels to learn from raises an error, as it would lose everything."""
     model = language.train(docs.where(~held_out()), language.read_pieces(tokenizer_file(PIECES)))
-    found = docs.withColumn("_language", language.identify(docs, model))
-    return found.where(found._language.lang_pred != language.UNDETERMINED).select(*docs.columns)
+    if not model["languages"] and docs.where(F.col("text").rlike(r"\p{L}")).limit(1).count():
+        raise ValueError("no document has both a text and a lang, so there is nothing to learn languages from")
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(docs, model).alias("found"))
+    return found.where(found.found.lang_pred != language.UNDETERMINED).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
