@@ -73,6 +73,14 @@ def _digest(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
+def _in_a_row(first: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Which chunks, in order, have enough repeated neighbours to be part of a passage. Most haven't."""
+    order = np.lexsort((sizes, first))
+    i, n = first[order], sizes[order]
+    run = np.cumsum(np.concatenate([[True], (i[1:] != i[:-1] + n[:-1]) & (i[1:] != i[:-1])])) - 1
+    return order[np.bincount(run, n)[run] >= longest_chunk(least)]
+
+
 def _runs(repeated: list, least: int) -> list[list]:
     """Runs of repeated chunks (i, n, digest, keeper, kept_i) without a gap, if they may be part of a passage: chunks of
     few words are repeated by chance, but hardly in a row."""
@@ -164,15 +172,18 @@ def shared_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     shared = saved(found.groupBy("digest").agg(F.min(F.struct("doc_id", "i")).alias("kept"), F.max("doc_id").alias("last")).where(
         "kept.doc_id < last").select("digest", F.col("kept.doc_id").alias("keeper"), F.col("kept.i").alias("kept_i")))
 
-    def in_runs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def in_runs(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = [_runs(list(repeated), min_words) for repeated in batch]
-            yield pd.DataFrame({"chunks": [[c for run in of_doc for c in run] for of_doc in runs],
-                                "anchors": [[c for run in of_doc for pair in _anchors(run) for c in pair] for of_doc in runs]})
+            rows = []
+            for of_doc in zip(*batch, strict=True):
+                likely = np.array(of_doc)[:, _in_a_row(of_doc[0], of_doc[1], min_words)].T.tolist()
+                runs = _runs([dict(zip(("i", "n", "digest", "keeper", "kept_i"), c, strict=True)) for c in likely], min_words)
+                rows.append(([c for run in runs for c in run], [c for run in runs for pair in _anchors(run) for c in pair]))
+            yield pd.DataFrame(rows, columns=["chunks", "anchors"])
 
     made = F.pandas_udf(in_runs, f"chunks array<{CHUNK}>, anchors array<{CHUNK}>")
     repeated = saved(found.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id").agg(
-        F.collect_list(F.struct("i", "n", "digest", "keeper", "kept_i").cast(CHUNK)).alias("c")).select("doc_id", made("c").alias("r")).select(
+        F.collect_list(F.struct("i", "n", "digest", "keeper", "kept_i").cast(CHUNK)).alias("c")).select("doc_id", made("c.i", "c.n", "c.digest", "c.keeper", "c.kept_i").alias("r")).select(
         "doc_id", "r.*").where(F.size("anchors") > 0))
     ends = saved(repeated.select("doc_id", F.explode("anchors").alias("c")).select("doc_id", "c.*"))
 
