@@ -11,7 +11,6 @@ do, which are fetched for a chunk near each end only.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
