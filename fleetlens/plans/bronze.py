@@ -134,13 +134,14 @@ def upsert_ledger(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def write_bronze(batches: DataFrame, path: str, mode: str = "append") -> None:
-    """Store accepted objects with their envelope, partitioned by ingest day and hour (UTC)."""
+    """Store accepted objects with their envelope, partitioned by ingest day and hour (UTC). An object that arrived
+    several times is stored once."""
     out = (
-        with_status(batches).filter("valido").drop("erros", "valido", "entra", "motivo")
-        .withColumn("dt", F.date_format("ingest_timestamp", "yyyy-MM-dd"))
-        .withColumn("hr", F.date_format("ingest_timestamp", "HH"))
+        batches.withColumn("erros", door_errors()).filter(F.size("erros") == 0).drop("erros").dropDuplicates(["bronze_key"])
+        .withColumn("dt", F.to_date("ingest_timestamp"))
+        .withColumn("hr", F.hour("ingest_timestamp"))
     )
-    out.write.mode(mode).partitionBy("dt", "hr").parquet(path)
+    out.hint("rebalance", "dt", "hr").write.mode(mode).partitionBy("dt", "hr").parquet(path)
 
 
 def rejected_batches(batches: DataFrame) -> DataFrame:

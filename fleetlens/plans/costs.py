@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import time
 from ..operators.scan import running_sum
 
 DRIVER = "motorista_hash"

@@ -8,10 +8,10 @@ runs follow each other in ingest order. All four tables move on in one step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import time
+from ..functions import text, time
 from ..session import saved
 from ..sources.daystore import DayStore
 from . import bronze, silver
@@ -57,6 +57,45 @@ def load(store: DayStore, batches: DataFrame) -> None:
                                    "quarentena": (touched, _renewed(quarantine, failed, outcome, touched))})
 
 
+def replay(store: DayStore, batches: DataFrame) -> None:
+    """Takes ``batches`` in once more, whatever the ledger says. Only readings and alerts that the tables lack are added,
+    so a replay of loaded batches changes nothing, and days that lack nothing keep their files."""
+    judged = saved(bronze.with_status(batches).select("bronze_key", "ingest_timestamp", "entra", *PAYLOAD))
+    store.change(add={table: _absent(store, table, saved(rows)) for table, rows in by_local_day(judged).items()})
+
+
+def take_in(store: DayStore, judged: DataFrame, raw: Column | None = None) -> None:
+    """One micro-batch of a stream, whose batches arrive in any order: of several copies of a reading or alert the one that
+    was ingested first wins, also if it arrives last. Batches that were taken in before are skipped, so a
+    micro-batch that is run again changes nothing. ``judged`` has the columns of ``bronze.with_status`` and
+    ``situacao``; ``raw`` is what quarantine keeps of a batch, by default its payload."""
+    kept = raw if raw is not None else F.to_json(F.struct(*PAYLOAD), {"ignoreNullFields": "false"})
+    arrived = saved(judged.select("bronze_key", "ingest_timestamp", F.to_date("ingest_timestamp").alias("dia"), "entra", "situacao", "motivo",
+                                  F.when(~F.col("entra"), kept).alias("payload"), *PAYLOAD).dropDuplicates(["bronze_key"]))
+    known = store.read("lotes", _days(arrived))
+    new = arrived if known is None else arrived.join(known.select("bronze_key"), "bronze_key", "left_anti")
+    order, changes = ["ingest_timestamp", "bronze_key", "pos"], {}
+    for table, rows, at in (("leituras", silver.exploded_readings(new), "registrado_em"), ("alertas", silver.exploded_alerts(new), "disparado_em")):
+        rows = saved(rows.withColumn("dia", time.local_date(F.col(at))))
+        days = _days(rows)
+        stored = store.read(table, days)
+        both = rows if stored is None else stored.unionByName(rows)
+        changes[table] = (days, silver.pick_first(both, KEYS[table], order, [c for c in rows.columns if c not in KEYS[table] + order]))
+    store.change(replace=changes, add={
+        "lotes": new.select("dia", "bronze_key", "situacao", F.when(F.col("entra"), text.normalise_device(F.col("device_id"))).alias("device_id")),
+        "quarentena": new.where(~F.col("entra")).select("dia", "bronze_key", "situacao", "motivo", "payload")})
+
+
+def objects(store: DayStore) -> DataFrame:
+    """Every object that a stream took in: bronze_key, situacao, device_id, and how many stored readings and alerts are its own."""
+    found = store.read("lotes").drop("dia")
+    for table in KEYS:
+        own = store.read(table)
+        found = found.withColumn(table, F.lit(0).cast("long")) if own is None else found.join(
+            own.groupBy("bronze_key").agg(F.count("*").alias(table)), "bronze_key", "left").fillna(0, [table])
+    return found
+
+
 def _renewed(stored: DataFrame | None, rows: DataFrame, done: DataFrame, days: list) -> DataFrame:
     """The stored rows of ``days`` but for the batches that this run has ``done``, and its own rows."""
     if stored is None:

@@ -7,6 +7,8 @@ can be sent again, and the trips they lack are planned. The four tables move on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,25 @@ DRIVER = "motorista_hash"
 SHIFT = [DRIVER, "iniciado_em"]
 KEYS = {"turnos": SHIFT, "leituras": ["device_id", "registrado_em"], "alertas": [DRIVER, "disparado_em", "tipo"]}
 TIMES = {"turnos": "iniciado_em", "leituras": "registrado_em", "alertas": "disparado_em", "viagens": "partida_prevista"}
+CENTRE_LOG = "acoes"
 TO_PLAN = ["limpar_e_refazer", "criar"]
 
 
 def store_tables(store: DayStore, tables: dict[str, DataFrame]) -> None:
     """Adds rows to the tables, each to the local day of its time."""
-    store.change(add={name: rows.withColumn("dia", time.local_date(F.col(TIMES[name]))) for name, rows in tables.items()})
+    times = TIMES | {CENTRE_LOG: "realizado_em"}
+    store.change(add={name: rows.withColumn("dia", time.local_date(F.col(times[name]))) for name, rows in tables.items()})
+
+
+def delete_period(store: DayStore, first, last) -> DataFrame:
+    """Removes the local days ``first`` to ``last`` from all operational tables in one step, and tells how many rows of
+    each that were: tabela, removidos. No file is written for it."""
+    days = {name: [day for day in store.days(name) if first <= day <= last] for name in (CENTRE_LOG, *TIMES)}
+    gone = store.spark.createDataFrame([(name,) for name in days], "tabela string")
+    counts = [rows.groupBy(F.lit(name).alias("tabela")).agg(F.count("*").alias("n")) for name in days if (rows := store.read(name, days[name])) is not None]
+    store.change(replace={name: (some, None) for name, some in days.items()})
+    removed = reduce(DataFrame.unionByName, counts, store.spark.createDataFrame([], "tabela string, n long"))
+    return gone.join(removed, "tabela", "left").select("tabela", F.coalesce("n", F.lit(0)).alias("removidos"))
 
 
 def windows(requests: DataFrame) -> DataFrame:

@@ -99,24 +99,6 @@ def alerts(status: DataFrame) -> DataFrame:
     return won.select(*ALERT_COLUMNS)
 
 
-def insert_absent(existing: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new_rows`` whose key is not yet in ``existing`` (insert-if-absent)."""
-    return new_rows.join(existing.select(*keys), keys, "left_anti")
-
-
-def write_readings(new_readings: DataFrame, path: str, existing: DataFrame | None = None) -> None:
-    """Append readings absent from the table, partitioned by local day (``dia``)."""
-    rows = new_readings if existing is None else insert_absent(existing, new_readings, ["device_id", "registrado_em"])
-    rows.withColumn("dia", time.local_date(F.col("registrado_em"))).write.mode("append").partitionBy("dia").parquet(path)
-
-
-def write_alerts(new_alerts: DataFrame, path: str, existing: DataFrame | None = None) -> None:
-    """Append alerts absent from the table, partitioned by local day (``dia``)."""
-    keys = ["motorista_hash", "disparado_em", "tipo"]
-    rows = new_alerts if existing is None else insert_absent(existing, new_alerts, keys)
-    rows.withColumn("dia", time.local_date(F.col("disparado_em"))).write.mode("append").partitionBy("dia").parquet(path)
-
-
 def rewrite_days(stored: DataFrame, removed: DataFrame, keys: list[str], path: str, day: str = "dia") -> int:
     """Delete ``removed`` (rows carrying ``keys``) from the day-partitioned table at ``path``
     that ``stored`` reads, rewriting only the days holding removed rows; other days' files
@@ -143,9 +125,3 @@ def last_contact(silver_readings: DataFrame) -> DataFrame:
     """Latest reading instant and reading count per camera."""
     return silver_readings.groupBy("device_id").agg(
         F.max("registrado_em").alias("ultima_leitura"), F.count(F.lit(1)).alias("n_leituras"))
-
-
-def replay_into(current: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Readings table after inserting replayed readings whose key is absent (idempotent)."""
-    keys = ["device_id", "registrado_em"]
-    return current.unionByName(insert_absent(current, replayed, keys))

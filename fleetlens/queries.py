@@ -495,12 +495,15 @@ def trip_release(spark: SparkSession, path: str, device=None, de=None, ate=None)
     return audit.release_trips(f.shift_trips, gone)
 
 
-def delete_local_period(spark: SparkSession, path: str, d1=None, d2=None) -> DataFrame:
-    """Rows removed per operational table for a local date range (default: last data day)."""
+def delete_local_period(spark: SparkSession, path: str, d1=None, d2=None, target: str | None = None) -> DataFrame:
+    """Rows that a local date range (default: the last data day) loses in each operational table under ``target``
+    (default: a new folder). Registries stay."""
     f = Fleet.of(spark, path)
-    if d1 is None:
-        d1 = d2 = f.readings.agg(F.max(ftime.local_date(F.col("registrado_em")))).first()[0]
-    return audit.delete_period(f.t.centre_log, f.shifts, f.readings, f.alerts, f.t.planned_trips, d1, d2)
+    last = _reading_dates(f)[1]
+    store = DayStore(spark, target or session.shared_path(spark, "fleet"))
+    if not store.days("turnos"):
+        repair.store_tables(store, _operational_tables(f) | {repair.CENTRE_LOG: f.t.centre_log})
+    return repair.delete_period(store, d1 or last, d2 or d1 or last)
 
 
 def centre_actions_per_camera(spark: SparkSession, path: str, desde=None) -> DataFrame:
@@ -632,18 +635,18 @@ def late_batch_absorption(spark: SparkSession, path: str, cut=None, as_of=None,
     return table.select("motorista_hash", "iniciado_em", "finalizado_em", "placa_hash", "status")
 
 
-def replay_bronze_range(spark: SparkSession, path: str, dt_from=None, dt_to=None) -> DataFrame:
-    """Silver readings after reprocessing the raw batches of an ingest-date range on top of
-    silver built from everything (default range: the last ingest date)."""
+def replay_bronze_range(spark: SparkSession, path: str, dt_from=None, dt_to=None, target: str | None = None) -> DataFrame:
+    """Stored readings after the raw objects of an ingest-date range (default: the last ingest date) were taken in
+    again. Raw objects are read from their store by ingest day and hour, only those of the range."""
     f = Fleet.of(spark, path)
-    dt_col = F.to_date(F.regexp_extract("bronze_key", r"dt=(\d{4}-\d{2}-\d{2})", 1))
-    if dt_from is None or dt_to is None:
-        last = f.batches.agg(F.max(dt_col)).first()[0]
-        dt_from, dt_to = dt_from or last, dt_to or last
-    ranged = f.batches.filter(dt_col.between(F.lit(dt_from).cast("date"), F.lit(dt_to).cast("date")))
-    replayed = silver.readings(bronze.with_status(ranged))
-    after = silver.replay_into(f.readings, replayed)
-    return after.select("device_id", "registrado_em", "score_fadiga", "bronze_key")
+    root = target or session.shared_path(spark, "replay")
+    store, objects = DayStore(spark, root), f"{root}/bronze"
+    bronze.write_bronze(f.batches, objects)
+    store.change(add={"leituras": f.readings.withColumn("dia", ftime.local_date(F.col("registrado_em"))),
+                      "alertas": f.alerts.withColumn("dia", ftime.local_date(F.col("disparado_em")))})
+    last = f.batches.agg(F.max(F.to_date("ingest_timestamp"))).first()[0]
+    loading.replay(store, spark.read.parquet(objects).where(F.col("dt").between(F.lit(dt_from or last), F.lit(dt_to or dt_from or last))))
+    return store.read("leituras").select("device_id", "registrado_em", "score_fadiga", "bronze_key")
 
 
 def _gold_builders(spark: SparkSession, path: str, as_of=None) -> dict:

@@ -91,13 +91,17 @@ def read_bronze_json(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(ENVELOPE_SCHEMA).option("multiLine", "true").json(path)
         .withColumn("_path", F.col("_metadata.file_path"))
     )
+    return flat_batches(raw, F.regexp_extract("_path", r"(eventos/.*)$", 1).alias("bronze_key"),
+                        F.col("ingest_timestamp").try_cast("timestamp").alias("ingest_timestamp"))
+
+
+def flat_batches(raw: DataFrame, *columns) -> DataFrame:
+    """Documents of ``ENVELOPE_SCHEMA`` with the columns of ``telemetry_batches``; ``columns`` are taken as they are."""
+    from pyspark.sql import functions as F
+
     p = F.col("payload")
     out = raw.select(
-        F.regexp_extract("_path", r"(eventos/.*)$", 1).alias("bronze_key"),
-        "ingest_id",
-        F.col("ingest_timestamp").try_cast("timestamp").alias("ingest_timestamp"),
-        "api_request_id",
-        "source_ip",
+        *columns, "ingest_id", "api_request_id", "source_ip",
         F.coalesce(p["schema_version"], F.col("schema_version")).alias("schema_version"),
         *[
             F.when(p.isNotNull(), p[f.name]).otherwise(F.col(f.name)).alias(f.name)

@@ -1,11 +1,7 @@
 """Streaming telemetry: raw batch objects arriving as files, processed per micro-batch.
 
-* ``SilverSink`` (``foreachBatch``): merges each micro-batch into day-partitioned silver
-  readings and alerts by natural key, keeping the same winner as the batch job (earliest
-  ingest, then smaller object key, then list position), and upserts the ledger. No
-  watermark: any lateness is accepted, and the final tables do not depend on how the
-  input was split or in which order copies arrived. Re-running a micro-batch after a
-  failure writes the same rows (the merge is idempotent).
+* ``SilverSink`` (``foreachBatch``): takes each micro-batch into stored silver tables, which don't depend on how
+  the input was split or in which order copies arrived.
 * ``dedup_readings``: the first copy of each reading by ingest order, with bounded state.
 * ``cooldown_alerts``: per-driver cooldown state with ``applyInPandasWithState``.
 * ``session_updates`` / ``final_sessions``: per-driver sessions kept as state and emitted
@@ -23,9 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import session
-from ..functions import time
 from ..operators.scan import running_max
-from ..plans import bronze, silver
+from ..plans import bronze, loading, silver
+from ..sources import DayStore
 from ..sources.tables import ALERT_STRUCT, READING_STRUCT
 
 TELEMETRY_SCHEMA = T.StructType([
@@ -53,71 +49,24 @@ def read_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
             .parquet(landing))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, None if nothing was written there yet. Other errors rise."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    there = place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-    return spark.read.parquet(path) if there else None
-
-
 class SilverSink:
-    """``foreachBatch`` target keeping silver readings, alerts and the ledger under ``root``."""
-
-    READING_KEYS = ["device_id", "registrado_em"]
-    ALERT_KEYS = ["motorista_hash", "disparado_em", "tipo"]
-    ORDER = ["ingest_timestamp", "bronze_key", "pos"]
+    """``foreachBatch`` target keeping silver readings, alerts, the ledger and failed batches under ``root``."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.readings_path = f"{self.root}/readings"
-        self.alerts_path = f"{self.root}/alerts"
-        self.ledger_path = f"{self.root}/ledger"
-
-    def _merge(self, spark: SparkSession, path: str, cand: DataFrame, keys: list[str]) -> None:
-        days = [r[0] for r in cand.select("dia").distinct().collect()]
-        if not days:
-            return
-        current = _read_or_none(spark, path)
-        rows = cand
-        if current is not None:
-            rows = current.filter(F.col("dia").isin(days)).unionByName(cand)
-        payload = [c for c in cand.columns if c not in keys and c not in self.ORDER]
-        won = silver.pick_first(rows, keys, self.ORDER, payload)
-        # The winners are cut from the files they are about to replace before writing.
-        won = won.checkpoint(eager=True)
-        (won.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia").parquet(path))
+        self.root = root
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if not session.checkpoint_dir(spark):
-            raise RuntimeError("streaming silver needs spark.checkpoint.dir (a shared folder)")
-        status = bronze.with_status(batch)
-        ledger = _read_or_none(spark, self.ledger_path)
-        if ledger is not None:
-            status = bronze.skip_processed(status, ledger)
-        status = status.checkpoint(eager=True)
-        r = silver.exploded_readings(status).withColumn("dia", time.local_date(F.col("registrado_em")))
-        self._merge(spark, self.readings_path, r, self.READING_KEYS)
-        a = silver.exploded_alerts(status).withColumn("dia", time.local_date(F.col("disparado_em")))
-        self._merge(spark, self.alerts_path, a, self.ALERT_KEYS)
-        new_ledger = bronze.ledger(status).withColumn(
-            "dt", F.regexp_extract("bronze_key", r"dt=(\d{4}-\d{2}-\d{2})", 1))
-        dts = [r[0] for r in new_ledger.select("dt").distinct().collect()]
-        if ledger is not None and dts:
-            merged = bronze.upsert_ledger(ledger.filter(F.col("dt").isin(dts)), new_ledger).checkpoint(eager=True)
-        else:
-            merged = new_ledger
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
-            self.ledger_path)
+        judged = bronze.with_status(batch)
+        loading.take_in(self.store(batch.sparkSession), judged.withColumn("situacao", F.when(F.col("entra"), "ok").otherwise("erro")))
+
+    def store(self, spark: SparkSession) -> DayStore:
+        return DayStore(spark, self.root)
 
     def readings(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.readings_path).select(*silver.READING_COLUMNS)
+        return self.store(spark).read("leituras").select(*silver.READING_COLUMNS)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.alerts_path).select(*silver.ALERT_COLUMNS)
-
-    def ledger(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.ledger_path).drop("dt")
+        return self.store(spark).read("alertas").select(*silver.ALERT_COLUMNS)
 
 
 def run_silver(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_trigger: int = 1) -> SilverSink:

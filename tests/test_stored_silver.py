@@ -1,16 +1,16 @@
 """Stored silver tables after several runs, and alerts answered over two streams, against the batch tables."""
 
 import datetime as dt
-import os
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import queries as q
 from fleetlens import session
-from fleetlens.plans import loading, silver
+from fleetlens.plans import bronze, loading, repair, silver
 from fleetlens.sources import DayStore, Tables
-from fleetlens.streaming import escalation
+from fleetlens.streaming import escalation, objects
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,68 @@ def test_readers_see_all_tables_of_a_version_or_none(spark):
     assert seen.count() == 2  # a reader that began before goes on with what it saw
 
 
+def test_replay_reads_its_range_and_adds_what_is_missing(spark, small, loaded, batches):
+    path = session.shared_path(spark, "bronze")
+    bronze.write_bronze(batches.unionByName(batches), path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == q.ingest_validate_batches(spark, small).where("valido").count()
+    some = stored.where(F.col("dt").between("2026-06-10", "2026-06-20"))
+    assert "PartitionFilters: [isnotnull(dt" in some._jdf.queryExecution().toString() and some.count() > 0
+    before = held(loaded)
+    loading.replay(loaded, some)
+    assert held(loaded) == before
+    day = loaded.read("leituras").where("dia BETWEEN '2026-06-11' AND '2026-06-19'").first().dia
+    loaded.change(replace={"leituras": ([day], None)})
+    loading.replay(loaded, stored)
+    assert held(loaded) == before
+
+
+def test_a_local_period_leaves_all_tables_at_once(spark):
+    at = dt.datetime(2026, 6, 2, 2, 59)  # still the first of June in Sao Paulo
+    later = at + dt.timedelta(minutes=1)
+    store = DayStore(spark, session.shared_path(spark, "fleet"))
+    times = repair.TIMES | {repair.CENTRE_LOG: "realizado_em"}
+    repair.store_tables(store, {name: spark.createDataFrame([(1, at), (1, at), (2, later)], f"n int, {column} timestamp")
+                                for name, column in times.items() if name != "viagens"})
+    gone = repair.delete_period(store, dt.date(2026, 5, 1), dt.date(2026, 6, 1))
+    assert {r.tabela: r.removidos for r in gone.collect()} == {name: 0 if name == "viagens" else 2 for name in times}
+    assert all([r.n for r in store.read(name).collect()] == [2] for name in times if name != "viagens")
+
+
+ODD_TEXTS = ["{}", ' {"a":1}\n', "{}{}", "{},{}", "{}][{}", '{},"b":{}', "[1]", "null", '"x"', '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":01}', "{a:1}",
+             '{"a":[1,{"b":2}]}', "", "{} x", '{"a":1,}', '{"a":1} //c', '{"a":"}{"}', '{"a":1,"a":2}', '{"a":tru}', '{"a":.5}', '{"last":"1"}', None]
+
+
+def _one_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=lambda name: 1 / 0), dict)
+    except (TypeError, ValueError, ZeroDivisionError):
+        return False
+
+
+def test_only_single_json_objects_are_readable(spark):
+    found = spark.createDataFrame([(t,) for t in ODD_TEXTS], "t string").select("t", objects.is_one_object(F.col("t")).alias("ok")).collect()
+    assert {r.t: r.ok for r in found} == {t: _one_object(t) for t in ODD_TEXTS}
+
+
+def test_objects_in_any_order_and_broken_ones_with_their_text(spark, batches):
+    """Texts broken on purpose are set aside once, however often they come."""
+    whole = F.to_json(F.struct(F.struct("device_id", "motorista_hash", "leituras", "alertas").alias("payload")))
+    broken = F.col("ingest_id").endswith("0")
+    raw = batches.select("bronze_key", "ingest_timestamp", F.when(broken, F.concat(whole, F.lit("}"))).otherwise(whole).alias("texto"), broken.alias("broken"))
+    store, cut = DayStore(spark, session.shared_path(spark, "objects")), F.col("ingest_timestamp") < "2026-07-01"
+    for part in (raw.where(~cut), raw, raw.where(cut)):
+        loading.take_in(store, objects.judged_objects(part), F.col("texto"))
+    good = bronze.with_status(batches.where(~broken))
+    assert rows(store.read("leituras"), silver.READING_COLUMNS) == rows(silver.readings(good), silver.READING_COLUMNS)
+    assert rows(store.read("alertas"), silver.ALERT_COLUMNS) == rows(silver.alerts(good), silver.ALERT_COLUMNS)
+    aside = store.read("quarentena")
+    assert rows(aside.where("situacao = 'ilegivel'"), ["bronze_key", "payload"]) == rows(
+        raw.where("broken").select("bronze_key", F.col("texto").alias("payload")).distinct(), ["bronze_key", "payload"])
+    assert aside.where("motivo IS NULL OR payload IS NULL").count() == 0
+    assert loading.objects(store).agg(F.sum("leituras")).first()[0] == store.read("leituras").count()
+
+
 def test_unanswered_alerts_do_not_depend_on_arrival(spark, small, batches):
     log = Tables(spark, small).centre_log
     keys = escalation.KEY
