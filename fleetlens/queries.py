@@ -17,7 +17,7 @@ from .functions import sql, text
 from .functions import time as ftime
 from .plans import accident_files
 from .plans import accidents as acc
-from .plans import audit, bronze, costs, gold, live, loading, registry, repair, shifts, silver
+from .plans import audit, bronze, centre, costs, gold, live, loading, registry, repair, shifts, silver
 from .plans.fleet import Fleet
 from .sources import DayStore, Tables, extract_catalog
 
@@ -514,6 +514,18 @@ def centre_actions_per_camera(spark: SparkSession, path: str, desde=None) -> Dat
     return audit.centre_actions(f.t.centre_log, f.alerts, desde)
 
 
+def centre_workload(spark: SparkSession, path: str) -> DataFrame:
+    """What the operations centre had to handle hour by hour."""
+    f = Fleet.of(spark, path)
+    return centre.workload(f.timeline, f.t.centre_log)
+
+
+def alert_feedback_examples(spark: SparkSession, path: str, janela_min: int = 10) -> DataFrame:
+    """The centre's verdicts on alerts, with what the camera measured before, to train the fatigue model."""
+    f = Fleet.of(spark, path)
+    return centre.feedback_examples(f.alerts, f.timeline, f.t.centre_log, f.readings, janela_min)
+
+
 def ingest_health_windows(spark: SparkSession, path: str, limiar: int = 5) -> DataFrame:
     """Five-minute ingest windows with failure and idle alarms."""
     f = Fleet.of(spark, path)
