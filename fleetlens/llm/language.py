@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 TAUGHT = 32  # letters of a word that training looks at together; scoring takes whole words
 GROUP_LETTERS = 600_000  # in words that are scored side by side
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 UNDETERMINED = "und"
 
 
