@@ -82,6 +82,12 @@ def within_one_word(a: Column, b: Column) -> Column:
         (at == 0) | (F.slice(long, at + 1, rest) == F.slice(short, at + 1 - (F.size(long) - F.size(short)), rest)))
 
 
+def _with_earliest(variants: DataFrame, others: DataFrame, *on: str) -> DataFrame:
+    """(line, earlier): each variant's line with the earliest line that has an equal one among ``others``."""
+    earliest = others.groupBy(*on).agg(F.min(F.struct("first", "line")).alias("e"))
+    return variants.join(earliest, list(on)).where("e.first < first").select("line", F.col("e.line").alias("earlier"))
+
+
 def near_copies(lines: DataFrame) -> DataFrame:
     """(line, earlier) pairs, for each line that has an earlier near copy at least one such pair.
 
@@ -96,10 +102,10 @@ def near_copies(lines: DataFrame) -> DataFrame:
     variants = saved(left_out.unionByName(whole))
     shared = variants.groupBy("key").count().where("count > 1").select("key")
     variants = variants.join(shared, "key")
-    earliest = variants.groupBy("key", "i").agg(F.min(F.struct("first", "line")).alias("e")).select(
-        "key", F.col("i").alias("j"), F.col("e.first").alias("before"), F.col("e.line").alias("earlier"))
-    met = variants.join(earliest, "key").where("before < first AND (i = j OR i = -1 OR j = -1)").select(
-        "line", "earlier").distinct()
+    # Three joins on equality, so that a line of one repeated word, whose variants all have one key, stays linear.
+    whole, left_out = variants.where("i = -1"), variants.where("i >= 0")
+    met = _with_earliest(left_out, left_out, "key", "i").unionByName(
+        _with_earliest(left_out, whole, "key")).unionByName(_with_earliest(whole, left_out, "key")).distinct()
     texts = lines.select("line", "words")
     return met.join(texts, "line").join(texts.toDF("earlier", "other"), "earlier").where(
         within_one_word(F.col("words"), F.col("other"))).select("line", "earlier")
