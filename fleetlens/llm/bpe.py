@@ -5,8 +5,9 @@ next one and its position; every inner node holds the smaller of its two childre
 leftmost pair of lowest rank. Merging that pair changes three leaves at most, and each change goes up
 the tree in logarithmic time. Merging ends when the root holds no mergeable pair.
 
-Words of similar length are merged side by side in numpy arrays, one tree per row. Words
-that were encoded before come from a bounded cache.
+Words of similar length are merged side by side in numpy arrays, one tree per row; where only a few are
+alike, such as very long ones, each has a tree in a list. Words that were encoded before come from a
+bounded cache. A word of a million letters takes some seconds and about 200 MB.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from .vocabulary import read_tokenizer, token_bytes
 
 # How byte-level vocabularies split text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-NEVER = np.iinfo(np.int64).max
+NEVER = int(np.iinfo(np.int64).max)
 CACHED_WORDS = 1_000_000
 CELLS = 1 << 20  # symbols that are merged side by side
+FEW = 16  # words up to which a tree for each is faster than arrays
 
 
 class Encoder:
@@ -44,6 +46,7 @@ class Encoder:
         pairs = np.array([(vocab[a] << 32 | vocab[b], vocab[a + b]) for a, b in merges], np.int64).reshape(-1, 2)
         order = np.argsort(pairs[:, 0], kind="stable")
         self.pairs, self.ranks, self.made = pairs[order, 0], order, pairs[order, 1]
+        self.merges = dict(zip(self.pairs.tolist(), zip(order.tolist(), self.made.tolist(), strict=True), strict=True))
         self.added = {t: np.array([i], "<u4").tobytes() for t, i in added.items()}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.words = regex.compile(WORDS)
@@ -103,6 +106,46 @@ class Encoder:
             node = node >> 1
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
 
+    def merge_one(self, word: bytes) -> bytes:
+        """Token ids of a single word, as ``merge`` gives them."""
+        leaves = 1 << max(1, (len(word) - 1).bit_length())
+        bits, merges = leaves.bit_length() - 1, self.merges
+        symbols = self.base[np.frombuffer(word, np.uint8)].tolist()
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+
+        def key(left: int) -> int:
+            """What the leaf of the symbol at ``left`` holds: its pair's rank, then its place."""
+            right = after[left]
+            found = merges.get(symbols[left] << 32 | symbols[right]) if right < len(word) else None
+            return found[0] << bits | left if found else NEVER
+
+        def update(leaf: int, value: int) -> None:
+            node = leaf + leaves
+            tree[node] = value
+            while node > 1:
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == value:
+                    return
+                tree[node] = value
+
+        tree = [NEVER] * leaves + [key(i) for i in range(len(word))] + [NEVER] * (leaves - len(word))
+        for node in range(leaves - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != NEVER:
+            at = tree[1] & (leaves - 1)
+            gone = after[at]
+            symbols[at] = merges[symbols[at] << 32 | symbols[gone]][1]
+            symbols[gone] = -1
+            after[at] = after[gone]
+            if after[at] < len(word):
+                before[after[at]] = at
+            update(gone, NEVER)
+            update(at, key(at))
+            if before[at] >= 0:
+                update(before[at], key(before[at]))
+        return np.array([s for s in symbols if s >= 0], "<u4").tobytes()
+
     def learn(self, words: set[str]) -> None:
         """Encode words that aren't known yet."""
         new = sorted(((w.encode("utf-8", "replace"), w) for w in words if w not in self.known), key=lambda x: len(x[0]))
@@ -111,7 +154,9 @@ class Encoder:
             end, most = at, 2 << len(new[at][0]).bit_length()
             while end < len(new) and len(new[end][0]) <= most and (end - at + 1) * most <= CELLS or end == at:
                 end += 1
-            self.known.update(zip((w for _, w in new[at:end]), self.merge([b for b, _ in new[at:end]]), strict=True))
+            group = [b for b, _ in new[at:end]]
+            ids = self.merge(group) if len(group) > FEW else map(self.merge_one, group)
+            self.known.update(zip((w for _, w in new[at:end]), ids, strict=True))
             at = end
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
