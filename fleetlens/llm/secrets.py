@@ -5,6 +5,8 @@ then unwrapped in every way that applies; what comes out goes on the worklist un
 text from the same place has been there before. So nested layers are followed until nothing new
 appears, a layer that decodes to itself ends the search, and a secret that is repeated is found at each place. Every character of a layer knows which stretch of
 the original text it comes from, so a secret is always reported by its place in the original.
+
+Compressed layers are inflated and scanned in overlapping pieces, so one of any size takes about 250 MB.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ WRAPPED = 60  # columns from which a line is taken for wrapped base64 even if th
 TEXT = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f\udc80-\udcff]{14,}")  # no secret is shorter, encoded or not
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
-PIECE, OVERLAP = 1 << 26, 1 << 23  # bytes of inflated data that are scanned at a time, and that two pieces share
+PIECE, OVERLAP = 1 << 24, 1 << 22  # bytes of inflated data that are scanned at a time, and that two pieces share
 
 
 def find(text: str) -> list[tuple[int, int, int]]:
@@ -44,6 +46,19 @@ def find(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+class Same(Sequence):
+    """One number for every character of a text, however long."""
+
+    def __init__(self, value: int, length: int):
+        self.value, self.length = value, length
+
+    def __len__(self) -> int:
+        return self.length
+
+    def __getitem__(self, i):
+        return [self.value] * len(range(self.length)[i]) if isinstance(i, slice) else self.value
+
+
 class Layer:
     """A text and, for each character, where in the original it starts and ends."""
 
@@ -55,6 +70,9 @@ class Layer:
     def replaced(self, pattern: re.Pattern, decode) -> Layer | None:
         """This layer with each match decoded in its place: ``decode`` gives (character,
         characters it took) pairs, or none if a match is no text."""
+        if isinstance(self.starts, Same):  # all that a compressed stretch holds has the same place
+            text = pattern.sub(lambda m: "".join(c for c, _ in decode(m[0])) or m[0], self.text)
+            return None if text == self.text else Layer(text, Same(self.starts[0], len(text)), Same(self.ends[0], len(text)))
         texts, starts, ends, at, changed = [], [], [], 0, False
         for m in pattern.finditer(self.text):
             if not (pairs := decode(m[0])):
@@ -102,7 +120,7 @@ class Layer:
                 for first, end, text in _inflated(data):
                     start = self.starts[at[first * 4 // 3]]
                     end = self.ends[last - 1 if end == len(data) else at[-(-end * 4 // 3) - 1]]
-                    yield Layer(text, [start] * len(text), [end] * len(text))
+                    yield Layer(text, Same(start, len(text)), Same(end, len(text)))
 
 
 def _base64_runs(text: str) -> Iterator[tuple[str, Sequence[int], int]]:

@@ -58,6 +58,13 @@ def test_lines_keep_the_earliest(docs, texts):
     assert got == expected
 
 
+def test_long_lines_of_one_repeated_word(spark):
+    texts = ["w " * 30000 + "x", "w " * 30000, "w " * 29999 + "y z", "w " * 30002]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.lines_dropped for r in got} == {0: 0, 1: 1, 2: 0, 3: 0}
+
+
 def _near(a, b):
     if a == b:
         return True
@@ -263,6 +270,12 @@ def test_large_compressed_stretches_are_scanned_in_pieces(monkeypatch):
         assert secrets.scan(f"{packed} end")[1] == [(0, 0, len(packed))]
 
 
+def test_layers_within_compressed_text_share_its_place():
+    inner = quote("token=abcdefgh12 % done", safe="").replace("to", "%74o")  # made up for the test
+    packed = base64.b64encode(gzip.compress(f"100% {inner} \\u0041KIA0123456789ABCDEF".encode())).decode()
+    assert secrets.scan(f"see {packed}")[1] == [(4, 0, 4 + len(packed)), (4, 1, 4 + len(packed))]
+
+
 def test_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     packed = base64.b64encode(gzip.compress(b"some text")).decode()
     monkeypatch.setattr(secrets, "_inflated", lambda data: [(0, len(data), packed)])
@@ -328,6 +341,8 @@ def test_tokens_match_the_tokenizers_library(spark, texts):
         expected = theirs.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected
         assert ours.decode(ids) == theirs.decode(expected, skip_special_tokens=False)
+    words = [w.encode() for t in made[:300] for w in t.split()] + [b"a", "é漢".encode() * 50]
+    assert [ours.merge_one(w) for w in words] == ours.merge(words)
     rows = spark.createDataFrame([(1, "héllo"), (2, None)], "doc_id long, text string")
     back = bpe.decode(bpe.encode(rows, path).drop("text"), path).collect()
     assert {x.doc_id: x.text for x in back} == {1: "héllo", 2: ""}
