@@ -101,7 +101,7 @@ def near_copies(lines: DataFrame) -> DataFrame:
     whole = words.groupBy("line").agg(F.first("first").alias("first"), F.lit(-1).alias("i"), F.bit_xor(left).alias("key"))
     variants = saved(left_out.unionByName(whole))
     shared = variants.groupBy("key").count().where("count > 1").select("key")
-    variants = variants.join(shared, "key")
+    variants = saved(variants.join(shared, "key"))
     # Three joins on equality, so that a line of one repeated word, whose variants all have one key, stays linear.
     whole, left_out = variants.where("i = -1"), variants.where("i >= 0")
     met = _with_earliest(left_out, left_out, "key", "i").unionByName(
