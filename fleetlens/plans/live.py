@@ -12,22 +12,27 @@ from .gold import exact_mean
 DRIVER = "motorista_hash"
 
 
+def newest(readings: DataFrame, as_of, instants: int = 6) -> DataFrame:
+    """Each driver's readings at their ``instants`` most recent instants at or before ``as_of``.
+
+    A ``dense_rank()`` window picks them, which Spark limits inside each input partition before the
+    shuffle by driver, so a driver with a long history (or a third of all readings) moves a
+    handful of rows."""
+    rank = F.dense_rank().over(Window.partitionBy(DRIVER).orderBy(F.col("registrado_em").desc()))
+    return readings.where(F.col("registrado_em") <= F.lit(as_of).cast("timestamp")).withColumn("_dr", rank).where(F.col("_dr") <= instants)
+
+
 def fleet_now(readings: DataFrame, alerts: DataFrame, shift_table: DataFrame, drivers: DataFrame, as_of,
               previous: int = 5) -> DataFrame:
     """Per non-archived driver with a reading at or before ``as_of``: latest state, trend
     against the mean of the previous readings, open shift, vehicle, alerts today, risk.
 
-    Only the readings at the driver's ``previous + 1`` most recent instants can matter.
-    They are picked by a ``dense_rank() <= previous + 1`` window, which Spark limits inside
-    each input partition before the shuffle by driver, so a driver with a long history
-    (or a third of all readings) moves a handful of rows; everything after works on them."""
+    Only the readings that ``newest`` picks can matter; everything after works on them."""
     at = F.lit(as_of).cast("timestamp")
-    r = readings.filter(F.col("registrado_em") <= at).select(
-        DRIVER, "registrado_em", "device_id", "score_fadiga", "estado", "placa_hash")
+    r = readings.select(DRIVER, "registrado_em", "device_id", "score_fadiga", "estado", "placa_hash")
     by_driver = Window.partitionBy(DRIVER)
     newest_first = [F.col("registrado_em").desc(), F.col("device_id").desc()]
-    recent = r.withColumn("_dr", F.dense_rank().over(by_driver.orderBy(F.col("registrado_em").desc()))).filter(
-        F.col("_dr") <= previous + 1)
+    recent = newest(r, as_of, previous + 1)
     ranked = recent.withColumn("_rn", F.row_number().over(by_driver.orderBy(*newest_first)))
     latest = ranked.filter(F.col("_rn") == 1).select(
         DRIVER, "registrado_em", F.col("score_fadiga").alias("score"), "estado", F.col("placa_hash").alias("_reading_placa"))

@@ -253,12 +253,16 @@ def route_performance(spark: SparkSession, path: str) -> DataFrame:
     return _route_performance(Fleet.of(spark, path))
 
 
+def _live(f: Fleet, at) -> DataFrame:
+    """The fleet at ``at``. Only the readings that count are looked up in their shifts."""
+    g = f.limited_to(at)
+    return live.fleet_now(g.in_shifts(live.newest(g.readings, at)), g.alerts, g.shifts, f.drivers, at)
+
+
 def live_fleet_view(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Latest state, trend, shift, vehicle, alerts today and risk of each active driver."""
     f = Fleet.of(spark, path, as_of)
-    at = as_of or f.latest_reading or f.as_of  # by default the last moment that is known
-    g = f.limited_to(at)
-    return live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, at)
+    return _live(f, as_of or f.latest_reading or f.as_of)  # by default the last moment that is known
 
 
 def vehicle_status_board(spark: SparkSession, path: str) -> DataFrame:
@@ -272,9 +276,7 @@ def longest_driving_top3(spark: SparkSession, path: str, as_of=None) -> DataFram
     """Three drivers longest into their open shift with 45 planned minutes left."""
     f = Fleet.of(spark, path, as_of)
     at = as_of or f.latest_reading or f.as_of
-    g = f.limited_to(at)
-    view = live.fleet_now(g.readings_in_shifts, g.alerts, g.shifts, f.drivers, at)
-    return live.longest_driving(view, shifts.match_trip(g.shifts, f.t.planned_trips), f.t.planned_trips, at)
+    return live.longest_driving(_live(f, at), shifts.match_trip(f.limited_to(at).shifts, f.t.planned_trips), f.t.planned_trips, at)
 
 
 def period_rollup(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 
-from fleetlens.plans import bronze, shifts, silver
+from fleetlens.plans import bronze, live, shifts, silver
 from fleetlens.plans.fleet import Fleet
 
 from builders import BASE, LINK_SCHEMA, batch, frame, series
@@ -58,3 +58,9 @@ def test_an_earlier_limit_gives_what_a_pipeline_over_the_limited_batches_gives(s
     g = f.limited_to(at)
     assert g.readings.count() == 15
     assert [(r.iniciado_em, r.finalizado_em, r.n_leituras, r.status) for r in g.shifts.collect()] == [(BASE, at, 15, "em_andamento")]
+
+
+def test_newest_keeps_all_readings_of_the_latest_instants(spark):
+    rows = [("d", BASE + i * HOUR, c) for i in range(9) for c in "xy"]
+    got = live.newest(spark.createDataFrame(rows, "motorista_hash string, registrado_em timestamp, device_id string"), BASE + 7 * HOUR)
+    assert sorted((r.registrado_em, r.device_id) for r in got.collect()) == [(BASE + i * HOUR, c) for i in range(2, 8) for c in "xy"]
