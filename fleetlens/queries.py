@@ -153,7 +153,8 @@ def close_stale_shifts(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     at = f.as_of
     limited = f.batches.filter(F.col("ingest_timestamp") <= F.lit(at).cast("timestamp"))
     g = Fleet(spark, path, at, batches=limited, until=at)
-    return shifts.close_stale(g.shifts, at)
+    # Nothing asks for the number of readings here, so Spark leaves their count out.
+    return shifts.close_stale(shifts.shifts(g.sessioned, silver.readings(g.status), at), at)
 
 
 def shift_trip_match(spark: SparkSession, path: str) -> DataFrame:

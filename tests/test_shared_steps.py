@@ -64,3 +64,10 @@ def test_newest_keeps_all_readings_of_the_latest_instants(spark):
     rows = [("d", BASE + i * HOUR, c) for i in range(9) for c in "xy"]
     got = live.newest(spark.createDataFrame(rows, "motorista_hash string, registrado_em timestamp, device_id string"), BASE + 7 * HOUR)
     assert sorted((r.registrado_em, r.device_id) for r in got.collect()) == [(BASE + i * HOUR, c) for i in range(2, 8) for c in "xy"]
+
+
+def test_stale_shifts_need_no_count_of_readings(spark, tmp_path):
+    f, at = fleet(spark, tmp_path, two_batches()), BASE + 9 * HOUR
+    stale = shifts.close_stale(shifts.shifts(f.sessioned, silver.readings(f.status), at), at)
+    assert "leituras" not in stale._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.iniciado_em, r.finalizado_em) for r in stale.collect()] == [(BASE, BASE + HOUR / 2 + dt.timedelta(minutes=9))]
