@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +107,18 @@ def dedup_readings(readings: DataFrame, delay_min: int = 60) -> DataFrame:
             state.remove()
             return
         seen, latest = state.get if state.exists else ([], 0)
-        rows = pd.concat(list(batches))
-        first = rows[~rows.t.isin(seen)].sort_values(["ingested", "bronze_key"]).drop_duplicates("t")
-        latest = max(latest, int(rows.ingested.max()))
-        state.update(([*seen, *first.t.tolist()], latest))
+        known, first = set(seen), {}
+        for rows in batches:  # few rows for each of very many hours: plain values take a fraction of the time of data frames
+            for t, ingested, bronze_key in zip(rows.t.tolist(), rows.ingested.tolist(), rows.bronze_key.tolist()):
+                latest = max(latest, ingested)
+                if t not in known:
+                    copy = (ingested, bronze_key is None, bronze_key)
+                    first[t] = min(first.get(t, copy), copy)
+        state.update(([*seen, *first], latest))
         state.setTimeoutTimestamp(max((latest + delay_us) // 1000, state.getCurrentWatermarkMs() + 1))
-        if len(first):
-            yield pd.DataFrame({"device_id": key[0], "registrado_em": pd.to_datetime(first.t, unit="us"), "bronze_key": first.bronze_key})
+        if first:
+            yield pd.DataFrame({"device_id": key[0], "registrado_em": np.array(list(first), "datetime64[us]"),
+                                "bronze_key": [copy[2] for copy in first.values()]})
 
     return src.groupBy("device_id", "hour").applyInPandasWithState(
         step, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
