@@ -80,7 +80,7 @@ def take_in(store: DayStore, judged: DataFrame, raw: Column | None = None) -> No
         days = _days(rows)
         stored = store.read(table, days)
         both = rows if stored is None else stored.unionByName(rows)
-        changes[table] = (days, silver.pick_first(both, KEYS[table], order, [c for c in rows.columns if c not in KEYS[table] + order]))
+        changes[table] = (days, silver.first_copies(both, KEYS[table], order, [c for c in rows.columns if c not in KEYS[table] + order]))
     store.change(replace=changes, add={
         "lotes": new.select("dia", "bronze_key", "situacao", F.when(F.col("entra"), text.normalise_device(F.col("device_id"))).alias("device_id")),
         "quarentena": new.where(~F.col("entra")).select("dia", "bronze_key", "situacao", "motivo", "payload")})
