@@ -35,6 +35,18 @@ def test_readings_are_sorted_once_and_after_the_shuffle(spark):
     assert plan.index("Sort [") < plan.index("Exchange hashpartitioning")  # the later step stands above
 
 
+def test_objects_are_shuffled_before_their_readings_are_taken_apart(spark):
+    plan = plan_of(silver.readings(bronze.with_status(frame(spark, two_batches()))))
+    assert plan.index("Generate posexplode") < plan.index("Exchange hashpartitioning")  # the later step stands above
+
+
+def test_copies_meet_in_objects_that_begin_on_different_days(spark):
+    midnight = BASE.replace(hour=0, minute=0)
+    rows = [batch("long", BASE + HOUR, series(midnight - HOUR / 12, 10)), batch("early", BASE, series(midnight, 3))]
+    got = {r.registrado_em: r.bronze_key for r in silver.readings(bronze.with_status(frame(spark, rows))).collect()}
+    assert got == {midnight + i * HOUR / 60: "early" if 0 <= i < 3 else "long" for i in range(-5, 5)}
+
+
 def test_readings_meet_their_shift_in_one_join(spark, tmp_path):
     f = fleet(spark, tmp_path, two_batches())
     rows = f.in_shifts(f.readings)
