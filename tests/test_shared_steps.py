@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+from fleetlens import session
 from fleetlens.plans import bronze, live, shifts, silver
 from fleetlens.plans.fleet import Fleet
 
@@ -47,6 +48,17 @@ def test_copies_meet_in_objects_that_begin_on_different_days(spark):
     assert got == {midnight + i * HOUR / 60: "early" if 0 <= i < 3 else "long" for i in range(-5, 5)}
 
 
+def test_shuffles_get_more_partitions_for_large_tables(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    try:
+        session.spread(spark.range(1 << 30))  # 8 GB, if it were read
+        session.spread(spark.range(1))
+        assert int(spark.conf.get(name)) == 1024
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def test_readings_meet_their_shift_in_one_join(spark, tmp_path):
     f = fleet(spark, tmp_path, two_batches())
     rows = f.in_shifts(f.readings)
