@@ -44,7 +44,11 @@ def load(store: DayStore, batches: DataFrame) -> None:
     ledger, quarantine = store.read("lotes", ingest_days), store.read("quarentena", ingest_days)
     todo = arrived if ledger is None else bronze.skip_processed(arrived, ledger)
     judged = saved(bronze.with_status(todo).select("bronze_key", "ingest_timestamp", "dia", "entra", "motivo", *PAYLOAD))
-    new = {table: saved(_absent(store, table, saved(rows))) for table, rows in by_local_day(judged.drop("dia")).items()}
+    new = {}
+    for table, rows in by_local_day(judged.drop("dia")).items():
+        offered = saved(rows)
+        absent = _absent(store, table, offered)
+        new[table] = absent if absent is offered else saved(absent)
 
     outcome = bronze.ledger(judged).drop("leituras_novas").join(judged.select("bronze_key", "dia").distinct(), "bronze_key")
     for table, column in (("leituras", "leituras_novas"), ("alertas", "alertas_novos")):

@@ -4,8 +4,9 @@ import datetime as dt
 import re
 
 from fleetlens import session
-from fleetlens.plans import bronze, live, shifts, silver
+from fleetlens.plans import bronze, live, loading, shifts, silver
 from fleetlens.plans.fleet import Fleet
+from fleetlens.sources import DayStore
 
 from builders import BASE, LINK_SCHEMA, batch, frame, series
 
@@ -59,6 +60,15 @@ def test_shuffles_get_more_partitions_for_large_tables(spark):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def test_a_first_load_stores_what_it_was_offered_once(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(loading, "saved", lambda df: stored.append(df.columns) or session.saved(df))
+    store = DayStore(spark, str(tmp_path / "silver"))
+    loading.load(store, frame(spark, two_batches()))
+    assert store.read("leituras").count() == 20
+    assert sum("registrado_em" in columns for columns in stored) == 1
+
+
 def test_readings_meet_their_shift_in_one_join(spark, tmp_path):
     f = fleet(spark, tmp_path, two_batches())
     rows = f.in_shifts(f.readings)
