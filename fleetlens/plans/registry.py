@@ -7,7 +7,7 @@ size allows and otherwise falls back to a shuffled join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import domain, text, time
@@ -39,31 +39,30 @@ def normalised_registry(registry: DataFrame) -> DataFrame:
     return pick_first(reg, ["device_id"], ["cadastrado_em", "device_raw"], payload)
 
 
-def link_at(units: DataFrame, links: DataFrame, at: str = "t0") -> DataFrame:
-    """Vehicle link of each unit's camera at instant ``at``: the link valid then, else an
-    open link; valid before open, then latest ``inicio`` (then larger link id)."""
-    lk = normalised_links(links).select(
-        "device_id", F.col("placa_hash").alias("link_placa"), "inicio", "fim", "vinculo_id")
-    cand = units.select("bronze_key", "device_id", at).join(lk, "device_id", "inner")
-    valid = (F.col("inicio") <= F.col(at)) & (F.col("fim").isNull() | (F.col(at) < F.col("fim")))
-    cand = cand.filter(valid | F.col("fim").isNull()).select(
-        "bronze_key", "link_placa",
-        F.when(valid, 0).otherwise(1).alias("_rank"),
-        (-F.unix_micros("inicio")).alias("_neg_inicio"),
-        (-F.col("vinculo_id")).alias("_neg_id"),
-    )
-    return pick_first(cand, ["bronze_key"], ["_rank", "_neg_inicio", "_neg_id"], ["link_placa"]).select(
-        "bronze_key", "link_placa")
+def with_link(units: DataFrame, links: DataFrame, at: str = "t0") -> DataFrame:
+    """Adds ``link_placa``, the vehicle that each unit's camera was linked to at instant ``at``: by the link valid then, else
+    by an open link; valid before open, then latest ``inicio`` (then larger link id). Each camera's links come as one
+    list, so units are neither multiplied nor gathered again."""
+    of_camera = normalised_links(links).groupBy("device_id").agg(
+        F.collect_list(F.struct("inicio", "fim", "vinculo_id", "placa_hash")).alias("_links"))
+
+    def valid(link: Column) -> Column:
+        return (link["inicio"] <= F.col(at)) & (link["fim"].isNull() | (F.col(at) < link["fim"]))
+
+    usable = F.filter("_links", lambda link: valid(link) | link["fim"].isNull())
+    ranked = F.transform(usable, lambda link: F.struct(
+        F.when(valid(link), 0).otherwise(1).alias("rank"), (-F.unix_micros(link["inicio"])).alias("start"),
+        (-link["vinculo_id"]).alias("id"), link["placa_hash"].alias("placa_hash")))
+    return units.join(of_camera, "device_id", "left").withColumn("link_placa", F.array_min(ranked)["placa_hash"]).drop("_links")
 
 
 def batch_context(units: DataFrame, links: DataFrame, vehicles: DataFrame, registry: DataFrame) -> DataFrame:
     """Adds ``placa_hash`` (link at t0, else the batch's own plate hash), ``linked`` and
     ``empresa_cnpj_hash`` (vehicle's, else camera's, else the provisional tenant)."""
-    chosen = link_at(units, links)
     veh = vehicles.select("placa_hash", F.col("empresa_cnpj_hash").alias("_veh_company"))
     reg = normalised_registry(registry).select("device_id", F.col("empresa_cnpj_hash").alias("_cam_company"))
     ctx = (
-        units.join(chosen, "bronze_key", "left")
+        with_link(units, links)
         .withColumn("linked", F.col("link_placa").isNotNull())
         .withColumn("placa_hash", F.coalesce("link_placa", "veiculo_hash"))
         .join(veh, "placa_hash", "left")

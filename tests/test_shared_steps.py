@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 from fleetlens import session
-from fleetlens.plans import bronze, live, loading, shifts, silver
+from fleetlens.plans import bronze, live, loading, registry, shifts, silver
 from fleetlens.plans.fleet import Fleet
 from fleetlens.sources import DayStore
 
@@ -105,3 +105,14 @@ def test_stale_shifts_need_no_count_of_readings(spark, tmp_path):
     stale = shifts.close_stale(shifts.shifts(f.sessioned, silver.readings(f.status), at), at)
     assert "leituras" not in stale._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.iniciado_em, r.finalizado_em) for r in stale.collect()] == [(BASE, BASE + HOUR / 2 + dt.timedelta(minutes=9))]
+
+
+def test_batches_are_gathered_once_to_find_their_vehicle(spark, tmp_path):
+    f = fleet(spark, tmp_path, two_batches())
+    context = registry.batch_context(f.units, f.t.camera_links, f.t.fleet_vehicles, f.t.camera_registry)
+    assert len(re.findall(r"Exchange hashpartitioning\(bronze_key", plan_of(context))) == 1
+    assert [(r.bronze_key, r.placa_hash) for r in context.orderBy("bronze_key").collect()] == [("a", None), ("b", "p" * 40)]
+
+
+def test_shifts_are_built_from_the_columns_they_need(spark, tmp_path):
+    assert set(fleet(spark, tmp_path, two_batches()).sessioned.columns) == {*shifts.UNIT_COLUMNS, "iniciado_em"}
