@@ -144,7 +144,7 @@ def driver_shifts(spark: SparkSession, path: str, as_of=None, gap_min: int = 45)
 
 
 def shift_vehicle_backfill(spark: SparkSession, path: str) -> DataFrame:
-    r = Fleet.of(spark, path).readings_in_shifts
+    r = Fleet.of(spark, path).readings_in_shifts_once()
     return r.select("device_id", "registrado_em", "motorista_hash", "iniciado_em", "placa_hash")
 
 

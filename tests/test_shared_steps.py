@@ -116,3 +116,11 @@ def test_batches_are_gathered_once_to_find_their_vehicle(spark, tmp_path):
 
 def test_shifts_are_built_from_the_columns_they_need(spark, tmp_path):
     assert set(fleet(spark, tmp_path, two_batches()).sessioned.columns) == {*shifts.UNIT_COLUMNS, "iniciado_em"}
+
+
+def test_readings_needed_once_are_not_stored_with_their_shifts(spark, tmp_path):
+    f = fleet(spark, tmp_path, two_batches())
+    once = f.readings_in_shifts_once()
+    assert "Join" in plan_of(once) and "Join" not in plan_of(f.readings_in_shifts)
+    assert sorted(once.collect()) == sorted(f.readings_in_shifts.collect())
+    assert f.readings_in_shifts_once() is f.readings_in_shifts
