@@ -230,7 +230,7 @@ def fatigue_by_driving_hour(spark: SparkSession, path: str) -> DataFrame:
 
 def shift_fatigue_curve(spark: SparkSession, path: str) -> DataFrame:
     """Hour-by-hour fatigue inside each shift."""
-    return gold.shift_fatigue_curve(Fleet.of(spark, path).readings_in_shifts)
+    return gold.shift_fatigue_curve(Fleet.of(spark, path).readings_in_shifts_once())
 
 
 def _driver_ranking(f: Fleet) -> DataFrame:
