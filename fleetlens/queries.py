@@ -617,7 +617,7 @@ def planned_trip_gap_fill(spark: SparkSession, path: str) -> DataFrame:
 def _operational_tables(f: Fleet) -> dict[str, DataFrame]:
     """Shifts with the trip they took, their readings and alerts, and trips with their real times."""
     key = ["motorista_hash", "iniciado_em"]
-    return {"turnos": f.shifts.join(f.shift_trips, key, "left"), "leituras": f.readings_in_shifts, "alertas": f.alerts_in_shifts,
+    return {"turnos": f.shifts.join(f.shift_trips, key, "left"), "leituras": f.readings_in_shifts_once(), "alertas": f.alerts_in_shifts,
             "viagens": shifts.progress_trips(f.shifts, f.t.planned_trips)}
 
 
