@@ -61,7 +61,8 @@ class DayStore:
         written = [*(add or {}).items(), *((table, rows) for table, (_, rows) in (replace or {}).items() if rows is not None)]
         for table, rows in written:
             # by day, and a large day in several files
-            rows.hint("rebalance", DAY).withColumn("versao", F.lit(number)).write.mode("append").partitionBy(DAY, "versao").parquet(
+            rows.hint("rebalance", DAY).withColumn("versao", F.lit(number)).write.mode("append").option(
+                "compression", "zstd").partitionBy(DAY, "versao").parquet(
                 f"{self.root}/{table}")
             for folder in self._files.globStatus(self._path(f"{self.root}/{table}/{DAY}=*/versao={number}")) or []:
                 held.setdefault(table, {}).setdefault(folder.getPath().getParent().getName().split("=")[1], []).append(number)
