@@ -117,8 +117,10 @@ def report(store: DayStore) -> DataFrame:
 def redo_days(store: DayStore, batches: DataFrame, first, last) -> None:
     """Replaces the readings and alerts of the local days ``first`` to ``last`` by what all ``batches`` hold for them."""
     days = [day for table in KEYS for day in store.days(table) if first <= day <= last]
-    judged = bronze.with_status(batches)
     inside = F.col("dia").between(F.lit(first), F.lit(last))
+    # Batches are judged whole; then readings of other days are left out before anything moves.
+    judged = bronze.with_status(batches).withColumn("leituras", F.filter("leituras", lambda r: time.local_date(
+        time.parse_instant(r["registrado_em"])).between(F.lit(first), F.lit(last))))
     store.change(replace={table: (days, rows.where(inside)) for table, rows in by_local_day(judged).items()})
 
 

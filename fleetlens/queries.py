@@ -78,7 +78,7 @@ def redo_local_days(spark: SparkSession, path: str, de=None, ate=None, corte=Non
     batches = Tables(spark, path).telemetry_batches
     if corte is None:
         corte = batches.agg(F.max("ingest_timestamp") - F.expr("INTERVAL 3 DAYS")).first()[0]
-    ate = ate or Fleet.of(spark, path).readings.agg(F.max(ftime.local_date(F.col("registrado_em")))).first()[0]
+    ate = ate or Fleet.of(spark, path).last_local_day
     de = de or ate - _dt.timedelta(days=6)
     store = DayStore(spark, target or session.shared_path(spark, "silver"))
     loading.load(store, batches.where(F.col("ingest_timestamp") < F.lit(corte)))

@@ -124,3 +124,19 @@ def test_readings_needed_once_are_not_stored_with_their_shifts(spark, tmp_path):
     assert "Join" in plan_of(once) and "Join" not in plan_of(f.readings_in_shifts)
     assert sorted(once.collect()) == sorted(f.readings_in_shifts.collect())
     assert f.readings_in_shifts_once() is f.readings_in_shifts
+
+
+def test_the_last_local_day_needs_no_silver_readings(spark, tmp_path):
+    f = fleet(spark, tmp_path, [*two_batches(), batch("late", BASE, series(BASE.replace(hour=23) + 4 * HOUR + HOUR / 60, 2))])
+    assert f.last_local_day == (BASE + 24 * HOUR).date() and "readings" not in f.__dict__
+    assert f.readings.count() == 22 and f.last_local_day == (BASE + 24 * HOUR).date()
+
+
+def test_only_readings_of_the_days_to_redo_are_shuffled(spark, tmp_path, monkeypatch):
+    judged = []
+    monkeypatch.setattr(loading, "by_local_day", lambda df, whole=loading.by_local_day: judged.append(df) or whole(df))
+    store, rows = DayStore(spark, str(tmp_path / "silver")), frame(spark, [*two_batches(), batch("next", BASE, series(BASE + 24 * HOUR, 3))])
+    loading.load(store, rows)
+    loading.redo_days(store, rows, BASE.date(), BASE.date())
+    assert {r.bronze_key: len(r.leituras) for r in judged[-1].collect()} == {"a": 10, "b": 10, "next": 0}
+    assert store.read("leituras").count() == 23
