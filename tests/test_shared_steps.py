@@ -140,3 +140,7 @@ def test_only_readings_of_the_days_to_redo_are_shuffled(spark, tmp_path, monkeyp
     loading.redo_days(store, rows, BASE.date(), BASE.date())
     assert {r.bronze_key: len(r.leituras) for r in judged[-1].collect()} == {"a": 10, "b": 10, "next": 0}
     assert store.read("leituras").count() == 23
+
+
+def test_merged_shuffle_partitions_stay_small_enough_to_sort(spark):
+    assert session.prepare(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
