@@ -74,20 +74,22 @@ def take_in(store: DayStore, judged: DataFrame, raw: Column | None = None) -> No
     micro-batch that is run again changes nothing. ``judged`` has the columns of ``bronze.with_status`` and
     ``situacao``; ``raw`` is what quarantine keeps of a batch, by default its payload."""
     kept = raw if raw is not None else F.to_json(F.struct(*PAYLOAD), {"ignoreNullFields": "false"})
-    arrived = saved(judged.select("bronze_key", "ingest_timestamp", F.to_date("ingest_timestamp").alias("dia"), "entra", "situacao", "motivo",
-                                  F.when(~F.col("entra"), kept).alias("payload"), *PAYLOAD).dropDuplicates(["bronze_key"]))
+    arrived = judged.withColumn("dia", F.to_date("ingest_timestamp"))
     known = store.read("lotes", _days(arrived))
-    new = arrived if known is None else arrived.join(known.select("bronze_key"), "bronze_key", "left_anti")
+    unseen = arrived if known is None else arrived.join(known.select("bronze_key"), "bronze_key", "left_anti")
+    # Copies of a batch stay here: each reading and alert is chosen once anyway, and whole batches need not be gathered for it.
+    new = saved(unseen.select("bronze_key", "ingest_timestamp", "dia", "entra", "situacao", "motivo",
+                              F.when(~F.col("entra"), kept).alias("payload"), *PAYLOAD))
     order, changes = ["ingest_timestamp", "bronze_key", "pos"], {}
     for table, rows, at in (("leituras", silver.exploded_readings(new), "registrado_em"), ("alertas", silver.exploded_alerts(new), "disparado_em")):
-        rows = saved(rows.withColumn("dia", time.local_date(F.col(at))))
+        rows = rows.withColumn("dia", time.local_date(F.col(at)))
         days = _days(rows)
         stored = store.read(table, days)
         both = rows if stored is None else stored.unionByName(rows)
         changes[table] = (days, silver.first_copies(both, KEYS[table], order, [c for c in rows.columns if c not in KEYS[table] + order]))
-    store.change(replace=changes, add={
-        "lotes": new.select("dia", "bronze_key", "situacao", F.when(F.col("entra"), text.normalise_device(F.col("device_id"))).alias("device_id")),
-        "quarentena": new.where(~F.col("entra")).select("dia", "bronze_key", "situacao", "motivo", "payload")})
+    outcome = new.select("dia", "bronze_key", "situacao", F.when(F.col("entra"), text.normalise_device(F.col("device_id"))).alias("device_id"))
+    aside = new.where(~F.col("entra")).select("dia", "bronze_key", "situacao", "motivo", "payload")
+    store.change(replace=changes, add={"lotes": outcome.dropDuplicates(["bronze_key"]), "quarentena": aside.dropDuplicates(["bronze_key"])})
 
 
 def objects(store: DayStore) -> DataFrame:
