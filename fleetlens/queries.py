@@ -182,13 +182,13 @@ def work_streak(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hours_since_break(spark: SparkSession, path: str, pausa_min: int = 30) -> DataFrame:
-    return shifts.hours_since_break(Fleet.of(spark, path).readings_in_shifts, pausa_min)
+    return shifts.hours_since_break(Fleet.of(spark, path).measuring().readings_in_shifts, pausa_min)
 
 
 def driving_rest_compliance(spark: SparkSession, path: str, limite_h: float = 5.5, pausa_min: int = 30) -> DataFrame:
     """Continuous driving of each shift against the legal limit, and the rest before it."""
-    f = Fleet.of(spark, path)
-    return shifts.rest_compliance(f.shifts, f.readings_in_shifts, limite_h, pausa_min)
+    f = Fleet.of(spark, path).measuring()
+    return shifts.rest_compliance(f.spans, f.readings_in_shifts, limite_h, pausa_min)
 
 
 # gold --------------------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from fleetlens.plans import bronze, live, loading, registry, shifts, silver
 from fleetlens.plans.fleet import Fleet
 from fleetlens.sources import DayStore
 
-from builders import BASE, LINK_SCHEMA, batch, frame, series
+from builders import BASE, LINK_SCHEMA, batch, frame, reading, series
 
 HOUR = dt.timedelta(hours=1)
 
@@ -126,6 +126,18 @@ def test_readings_needed_once_are_not_stored_with_their_shifts(spark, tmp_path):
     assert f.readings_in_shifts_once() is f.readings_in_shifts
 
 
+def test_jobs_that_need_few_measures_store_no_others(spark, tmp_path):
+    copy = [reading(BASE, score=99.0, pitch=5.0), reading(BASE - HOUR / 6, pitch=7.0)]  # one of them arrives too late
+    f = fleet(spark, tmp_path, [*two_batches(), batch("c", BASE + HOUR, copy)])
+    few = f.measuring("head_pitch")
+    found, spans = few.readings_in_shifts, sorted(few.spans.collect())
+    assert few.readings.columns == ["device_id", "registrado_em", "motorista_hash", "bronze_key", "head_pitch"] and few.sessioned is f.sessioned
+    assert "readings" not in f.__dict__
+    assert sorted(found.collect()) == sorted(f.readings_in_shifts.select(found.columns).collect()) and found.count() == 21
+    assert spans == sorted(f.spans.collect())
+    assert f.measuring("head_pitch") is f  # whole readings are stored by now
+
+
 def test_the_last_local_day_needs_no_silver_readings(spark, tmp_path):
     f = fleet(spark, tmp_path, [*two_batches(), batch("late", BASE, series(BASE.replace(hour=23) + 4 * HOUR + HOUR / 60, 2))])
     assert f.last_local_day == (BASE + 24 * HOUR).date() and "readings" not in f.__dict__
