@@ -665,7 +665,7 @@ def replay_bronze_range(spark: SparkSession, path: str, dt_from=None, dt_to=None
 
 
 def _gold_builders(spark: SparkSession, path: str, as_of=None) -> dict:
-    f = Fleet.of(spark, path, as_of)
+    f = Fleet.of(spark, path, as_of).measuring(*gold.MEASURES)
     return {
         "daily_kpis": lambda: _daily_kpis(f),
         "alert_cube": lambda: _alert_cube(f),

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 from fleetlens import session
-from fleetlens.plans import bronze, live, loading, registry, shifts, silver
+from fleetlens.plans import bronze, gold, live, loading, registry, shifts, silver
 from fleetlens.plans.fleet import Fleet
 from fleetlens.sources import DayStore
 
@@ -138,6 +138,14 @@ def test_jobs_that_need_few_measures_store_no_others(spark, tmp_path):
     assert f.measuring("head_pitch") is f  # whole readings are stored by now
 
 
+def test_gold_tables_leave_out_measures_they_do_not_show(spark, tmp_path):
+    f = fleet(spark, tmp_path, two_batches())
+    few = f.measuring(*gold.MEASURES)
+    hours = gold.shift_fatigue_curve(few.readings_in_shifts).collect()
+    assert not {"latitude", "longitude", "velocidade_kmh", "head_yaw"} & set(few.readings_in_shifts.columns)
+    assert hours and sorted(hours) == sorted(gold.shift_fatigue_curve(f.readings_in_shifts).collect())
+
+
 def test_the_last_local_day_needs_no_silver_readings(spark, tmp_path):
     f = fleet(spark, tmp_path, [*two_batches(), batch("late", BASE, series(BASE.replace(hour=23) + 4 * HOUR + HOUR / 60, 2))])
     assert f.last_local_day == (BASE + 24 * HOUR).date() and "readings" not in f.__dict__
